@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import text as tx
-from matchflow.operators import csgo, dota, history
+from matchflow.operators import csgo, dota, history, lol, odds, resolve
+from matchflow.session import output_root
+from matchflow.sources import current_odds
 from matchflow.sources.tables import read_distinct, read_table
 
 DEFAULT_SEED = 7
@@ -213,3 +215,142 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     return csgo.holdout_split(augment_cold_start(spark, data_dir), seed).select(
         "match_id", "cold", "split")
+
+
+# ---------------------------------------------------------------- names
+
+def _aliases(inp: Inputs) -> DataFrame:
+    return inp.raw("name_aliases")
+
+
+def team_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return resolve.team_name_keys(inp.squads, _aliases(inp))
+
+
+def _names(inp: Inputs, game: str) -> DataFrame:
+    return resolve.offer_names(inp.distinct("offer_snapshots"), game)
+
+
+def resolve_clean_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return resolve.resolve_clean_name(_names(inp, "csgo"), inp.squads, _aliases(inp))
+
+
+def resolve_word_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return resolve.resolve_word_key(_names(inp, "dota"), inp.squads)
+
+
+def resolve_word_key_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return resolve.resolve_word_key_fallback(_names(inp, "dota"), inp.squads)
+
+
+def resolve_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return resolve.resolve_substring(_names(inp, "lol"), inp.squads)
+
+
+def _game_offers(inp: Inputs, game: str) -> DataFrame:
+    return odds.snapshot_offers(inp.distinct("offer_snapshots").where(F.col("game") == game))
+
+
+def _pair_candidates(inp: Inputs, parts: dict[str, DataFrame]) -> DataFrame:
+    resolved = resolve.resolve_clean_name(_names(inp, "csgo"), inp.squads, _aliases(inp))
+    return resolve.pair_candidates(_game_offers(inp, "csgo"), resolved, parts["profiles"])
+
+
+def pair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return _pair_candidates(inp, _csgo_parts(inp))
+
+
+def cold_start_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    parts = _csgo_parts(inp)
+    chosen = _pair_candidates(inp, parts).where(F.col("chosen"))
+    return csgo.cold_start_matchup(chosen, parts["profiles"], parts["h2h"])
+
+
+def team_profile_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lol.team_profile_mean(Inputs(spark, data_dir).distinct("lol_averaged"))
+
+
+def matchup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    resolved = resolve.resolve_substring(_names(inp, "lol"), inp.squads)
+    profiles = lol.team_profile_mean(inp.distinct("lol_averaged"))
+    return resolve.matchup_by_name(_game_offers(inp, "lol"), resolved, profiles,
+                                   lol.SHARED, lol.MAIN_ONLY)
+
+
+# ---------------------------------------------------------------- odds
+
+def clean_offer_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.clean_offer_odds(Inputs(spark, data_dir).distinct("offer_snapshots"))
+
+
+def split_offer_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.split_offer_title(Inputs(spark, data_dir).distinct("offer_snapshots"))
+
+
+def odds_gap_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions against a stand-in probability made from the snapshot id,
+    (snapshot_id mod 89 + 5) / 100, for checking the decision rule alone."""
+    offers = odds.snapshot_offers(Inputs(spark, data_dir).distinct("offer_snapshots"))
+    stand_in = (F.pmod(F.col("offer_id"), F.lit(89)) + F.lit(5)).cast("double") / F.lit(100.0)
+    return odds.odds_gap_decision(offers, stand_in)
+
+
+def decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text report of the decisions, also written as CSV with a header."""
+    report = odds.decision_report(odds_gap_decision(spark, data_dir))
+    path = output_root(spark, data_dir) + "/decision_report_csv"
+    report.write.mode("overwrite").option("header", True).csv(path)
+    return report
+
+
+def odds_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.odds_movement(Inputs(spark, data_dir).distinct("offer_snapshots"))
+
+
+def upsert_latest_odds(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Merge all snapshots into the persistent current-odds table, in
+    ``batches`` hash-split batches, and return the table."""
+    snaps = Inputs(spark, data_dir).distinct("offer_snapshots")
+    root = output_root(spark, data_dir) + "/current_odds"
+    table = None
+    for b in range(batches):
+        part = snaps.where(F.pmod(F.xxhash64("snapshot_id"), F.lit(batches)) == b)
+        table = current_odds.merge_batch(spark, root, part)
+    return table
+
+
+# ---------------------------------------------------------------- lol
+
+def expand_packed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lol.expand_packed_stats(Inputs(spark, data_dir).distinct("lol_matchups"))
+
+
+def pair_winrate_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lol.pair_winrate_window(Inputs(spark, data_dir).distinct("lol_matchups"))
+
+
+def lol_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lol.lol_training_set(Inputs(spark, data_dir).distinct("lol_averaged"))
+
+
+def merge_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return lol.merge_feature_versions(lol.parsed_matchups(inp.distinct("lol_matchups")),
+                                      inp.distinct("lol_averaged"))
+
+
+def lol_extended_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lol.lol_extended_set(merge_feature_versions(spark, data_dir))
+
+
+def drop_by_profile(spark: SparkSession, data_dir: str, profile: str = "predict") -> DataFrame:
+    parsed = lol.parsed_matchups(Inputs(spark, data_dir).distinct("lol_matchups"))
+    return lol.drop_by_profile(parsed, profile)

@@ -33,9 +33,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, Decimal):
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime):
@@ -45,8 +45,24 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return f"{x:.4e}"
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x) if x is not None else "") for x in row)
+    return tuple((x is None, _sortable(x) if x is not None else "") for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -73,6 +89,6 @@ def diff(df, con, sql: str, ordered: bool = False) -> str | None:
     if len(sr) != len(dr):
         return f"row counts differ: spark {len(sr)} duckdb {len(dr)}"
     for a, b in zip(sr, dr):
-        if a != b:
+        if not _same(a, b):
             return f"first differing row:\n spark  {a}\n duckdb {b}"
     return None
