@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import text as tx
-from matchflow.operators import csgo, dota, history, lol, odds, resolve
+from matchflow.operators import csgo, dota, history, lol, odds, offers, resolve
 from matchflow.session import output_root
 from matchflow.sources import current_odds
+from matchflow.sources.pages import page_elements
 from matchflow.sources.tables import read_distinct, read_table
 
 DEFAULT_SEED = 7
@@ -354,3 +355,52 @@ def lol_extended_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_by_profile(spark: SparkSession, data_dir: str, profile: str = "predict") -> DataFrame:
     parsed = lol.parsed_matchups(Inputs(spark, data_dir).distinct("lol_matchups"))
     return lol.drop_by_profile(parsed, profile)
+
+
+# ---------------------------------------------------------------- pages
+
+DEFAULT_GAME = "csgo"
+
+
+def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_elements(read_table(spark, data_dir, "odds_pages"))
+
+
+def drop_invalid_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.heading_flags(_elements(spark, data_dir)).select(
+        "page_id", "heading_pos", "heading", "invalid")
+
+
+def filter_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.heading_flags(_elements(spark, data_dir)).select(
+        "page_id", "heading_pos", "heading", "game")
+
+
+def filter_bet_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.bet_types(_elements(spark, data_dir))
+
+
+def route_special_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.special_markets(_elements(spark, data_dir))
+
+
+def extract_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.first_table_rows(_elements(spark, data_dir))
+
+
+def extract_table_offers(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
+    good, _ = offers.table_offers(_elements(spark, data_dir), game)
+    return good
+
+
+def extract_embedded_offers(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
+    good, _ = offers.embedded_offers(_elements(spark, data_dir), game)
+    return good
+
+
+def last_offer_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.last_offer_per_title(_elements(spark, data_dir))
+
+
+def pivot_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.pivot_odds(_elements(spark, data_dir))
