@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from matchflow.functions import text as tx
 from matchflow.operators import csgo, dota, history, lol, odds, offers, resolve
+from matchflow.operators import model as M
+from matchflow.plans import compare, training
+from matchflow.plans.games import GAMES, Tables, offer_features, with_status
 from matchflow.session import output_root
 from matchflow.sources import current_odds
 from matchflow.sources.pages import page_elements
@@ -404,3 +407,102 @@ def last_offer_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.pivot_odds(_elements(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models and decisions
+
+def _tables(spark: SparkSession, data_dir: str) -> Tables:
+    inp = Inputs(spark, data_dir)
+    return Tables(inp.distinct, inp.raw)
+
+
+def _scored_split(spark: SparkSession, data_dir: str, seed: int):
+    """csgo feature rows labelled and split by match (train, test)."""
+    rows = csgo.holdout_split(augment_cold_start(spark, data_dir), seed)
+    labelled = M.labelled(rows, csgo.FEATURES, F.col("t1_winner"))
+    return labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
+
+
+def train_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    train, test = _scored_split(spark, data_dir, seed)
+    return training.holdout_scores(train, test, csgo.FEATURES, seed)
+
+
+def train_boosted(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    train, test = _scored_split(spark, data_dir, seed)
+    return training.holdout_scores(train, test, csgo.FEATURES, seed, boosted=True)
+
+
+def score_matchups(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Score the assembled csgo rows with the saved csgo model."""
+    root = output_root(spark, data_dir)
+    model = training.ensure_model(spark, _tables(spark, data_dir), root, "csgo", seed)
+    rows = M.labelled(augment_cold_start(spark, data_dir), csgo.FEATURES, F.col("t1_winner"))
+    return M.score(model, rows, ["match_id", "cold"]).select(
+        "match_id", "cold", "p_win", "p_lose", "prediction")
+
+
+def random_search(spark: SparkSession, data_dir: str, game: str = "csgo",
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    root = output_root(spark, data_dir)
+    return training.search(spark, _tables(spark, data_dir), root, game, seed)
+
+
+def refit_on_all(spark: SparkSession, data_dir: str, game: str = "csgo",
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    root = output_root(spark, data_dir)
+    return training.refit_on_all(spark, _tables(spark, data_dir), root, game, seed)
+
+
+def persist_model(spark: SparkSession, data_dir: str, game: str = "csgo",
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Save the game's model if absent, load it back and score its training rows
+    with both copies; the two probabilities agree."""
+    root = output_root(spark, data_dir)
+    t = _tables(spark, data_dir)
+    loaded = training.ensure_model(spark, t, root, game, seed)
+    rows = training.training_table(spark, t, root, game, seed)
+    return M.score(loaded, rows, ["key", "label"]).select(
+        F.lit(game).alias("game"), "key", "label", "p_win", "prediction")
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str, game: str = "csgo",
+                       run_name: str = "run", seed: int = DEFAULT_SEED) -> DataFrame:
+    root = output_root(spark, data_dir)
+    return training.train_and_evaluate(spark, _tables(spark, data_dir), root, game, run_name, seed)
+
+
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs table after logging a csgo run named 'run_log'."""
+    train_and_evaluate(spark, data_dir, "csgo", "run_log")
+    return spark.read.parquet(training.runs_path(output_root(spark, data_dir)))
+
+
+def _models(spark: SparkSession, data_dir: str, seed: int) -> dict:
+    root = output_root(spark, data_dir)
+    t = _tables(spark, data_dir)
+    return {g: training.ensure_model(spark, t, root, g, seed) for g in GAMES}
+
+
+def compare_odds(spark: SparkSession, data_dir: str, game: str = "csgo",
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    root = output_root(spark, data_dir)
+    t = _tables(spark, data_dir)
+    model = training.ensure_model(spark, t, root, game, seed)
+    return compare.compare_odds(t, game, model)
+
+
+def compare_all_games(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    root = output_root(spark, data_dir)
+    return compare.compare_all_games(spark, _tables(spark, data_dir), _models(spark, data_dir, seed),
+                                     root + "/decisions")
+
+
+def offer_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    parts = [with_status(offer_features(g, t)).select(
+        "offer_id", "game", "team1_id", "team2_id", "status") for g in GAMES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -2,12 +2,37 @@
 
 Fits are distributed MLlib jobs over cached training tables; only fitted
 models and one metrics row per run or setting reach the driver.
+
+Every forest is fitted with a bounded split-statistics buffer
+(``maxMemoryInMB``): a task never holds more than that for one group of tree
+nodes, so memory per task stays fixed however many trees are grown; more
+trees only mean more passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import random
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from matchflow.functions.numbers import bucket
+
+FEATURES_VECTOR = "features_vector"
+STATS_MEMORY_MB = 32
+
+# The quick preset: 400 trees, square-root share of features per split, no
+# bootstrap, at least 2 rows per leaf; depth is bounded (MLlib allows at most 30).
+FOREST_PRESET = {"numTrees": 400, "featureSubsetStrategy": "sqrt", "bootstrap": False,
+                 "minInstancesPerNode": 2, "maxDepth": 8}
 
 
 def probability_metrics(scored: DataFrame, p: str = "p", y: str = "y") -> DataFrame:
@@ -18,3 +43,124 @@ def probability_metrics(scored: DataFrame, p: str = "p", y: str = "y") -> DataFr
         F.avg(((pc > 0.5).cast("double") == yc).cast("double")).alias("acc"),
         F.avg(F.pow(pc - yc, 2)).alias("brier"),
         F.avg(F.abs(pc - 0.5)).alias("mean_to_rand"))
+
+
+def zero_filled(c: Column) -> Column:
+    """A feature as double with null and NaN read as 0.0."""
+    return F.coalesce(F.nanvl(c.cast("double"), F.lit(None).cast("double")), F.lit(0.0))
+
+
+def labelled(rows: DataFrame, features: list[str], label: Column) -> DataFrame:
+    """Rows with a known label: features zero-filled and ``label`` as 0.0 / 1.0."""
+    others = [c for c in rows.columns if c not in features]
+    return (rows.where(label.isNotNull())
+            .select(*others, *[zero_filled(F.col(c)).alias(c) for c in features],
+                    label.cast("double").alias("label")))
+
+
+def forest(features: list[str], seed: int, **params) -> Pipeline:
+    settings = {**FOREST_PRESET, **params}
+    rf = RandomForestClassifier(featuresCol=FEATURES_VECTOR, labelCol="label", seed=seed,
+                                maxMemoryInMB=STATS_MEMORY_MB, **settings)
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=FEATURES_VECTOR), rf])
+
+
+def boosted(features: list[str], seed: int, max_iter: int = 30, max_depth: int = 4) -> Pipeline:
+    gbt = GBTClassifier(featuresCol=FEATURES_VECTOR, labelCol="label", seed=seed, maxIter=max_iter,
+                        maxDepth=max_depth, maxMemoryInMB=STATS_MEMORY_MB)
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=FEATURES_VECTOR), gbt])
+
+
+def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus p_win (probability of label 1.0), p_lose and the
+    prediction 1.0 exactly when p_win > 0.5."""
+    out = model.transform(rows)
+    p = F.get(vector_to_array(F.col("probability")), 1)
+    return out.select(*keep, p.alias("p_win"), (F.lit(1.0) - p).alias("p_lose"),
+                      F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
+
+
+def split_column(key: Column, seed: int, test_percent: int = 20) -> Column:
+    return F.when(bucket(seed, "split", key) < test_percent, F.lit("test")).otherwise(F.lit("train"))
+
+
+def fold_column(key: Column, seed: int, folds: int = 3) -> Column:
+    """Fold number by key, so every row of a match (or pair) is in one fold."""
+    return F.pmod(F.xxhash64(F.lit(int(seed)), F.lit("fold"), key), F.lit(folds)).cast("int")
+
+
+# Tree counts tried by the search: ten evenly spaced values from 200 to 1000.
+TREE_COUNTS = [int(200 + i * (1000 - 200) / 9) for i in range(10)]
+# Depths standing in for leaf-count limits of 10 to 40 leaves.
+DEPTHS = [3, 4, 5, 6]
+MIN_ROWS_PER_LEAF = [1, 2, 4]
+BOOTSTRAP = [True, False]
+
+
+def search_space(n_features: int) -> list[dict]:
+    """Every forest setting of the search grid, in a fixed order."""
+    per_split = [str(n_features - 2), str(n_features - 4)]
+    return [{"numTrees": t, "featureSubsetStrategy": f, "maxDepth": d, "minInstancesPerNode": m,
+             "bootstrap": b}
+            for t in TREE_COUNTS for f in per_split for d in DEPTHS for m in MIN_ROWS_PER_LEAF
+            for b in BOOTSTRAP]
+
+
+def draw_settings(n_features: int, runs: int, seed: int) -> list[dict]:
+    """A seeded random subset of ``runs`` settings of the grid."""
+    space = search_space(n_features)
+    return random.Random(seed).sample(space, min(runs, len(space)))
+
+
+def params_json(params: dict) -> str:
+    return json.dumps(params, sort_keys=True)
+
+
+SEARCH_SCHEMA = T.StructType([T.StructField("setting_id", T.IntegerType()),
+                              T.StructField("params", T.StringType()),
+                              T.StructField("cv_accuracy", T.DoubleType()),
+                              T.StructField("best", T.BooleanType())])
+
+
+def random_search(spark: SparkSession, rows: DataFrame, features: list[str], fold_col: str,
+                  runs: int, seed: int, parallelism: int = 4) -> DataFrame:
+    """Three-fold cross-validated accuracy of ``runs`` drawn settings.
+
+    ``rows`` need ``label``, the features and an integer fold column; folds
+    are given by the caller (by match or pair), so no key spans two folds.
+    """
+    settings = draw_settings(len(features), runs, seed)
+    pipeline = forest(features, seed)
+    rf = pipeline.getStages()[1]
+    maps = [{getattr(rf, k): v for k, v in s.items()} for s in settings]
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps,
+                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+                        foldCol=fold_col, parallelism=parallelism, seed=seed)
+    result = cv.fit(rows)
+    metrics = list(result.avgMetrics)
+    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    data = [(i, params_json(s), float(m), i == best) for i, (s, m) in enumerate(zip(settings, metrics))]
+    return spark.createDataFrame(data, SEARCH_SCHEMA)
+
+
+class ModelExists(FileExistsError):
+    """A saved model would be replaced without consent."""
+
+
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
+    from matchflow.sources.sinks import exists
+    if exists(model_session(), path) and not overwrite:
+        raise ModelExists(f"a model is already saved at {path}; pass overwrite=True to replace it")
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
+    return path
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
+def model_session() -> SparkSession:
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
