@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from matchflow.functions import text as tx
 from matchflow.operators import csgo, dota, history, lol, odds, offers, resolve
 from matchflow.operators import model as M
-from matchflow.plans import compare, training
+from matchflow.plans import capture, compare, games, training
 from matchflow.plans.games import GAMES, Tables, offer_features, with_status
 from matchflow.session import output_root
-from matchflow.sources import current_odds
+from matchflow.sources import current_odds, loaders, sinks
 from matchflow.sources.pages import page_elements
+from matchflow.streaming import jobs as stream_jobs
+from matchflow.streaming.jobs import file_stream
 from matchflow.sources.tables import read_distinct, read_table
 
 DEFAULT_SEED = 7
@@ -506,3 +508,97 @@ def offer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- history capture and streams
+
+def _history_paths(root: str, name: str) -> dict[str, str]:
+    return {"history_path": f"{root}/{name}", "quarantine_path": f"{root}/{name}_quarantine",
+            "staging_root": f"{root}/_staging"}
+
+
+def capture_odds_history(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
+    """Append the game's offers from all captured pages to the odds history."""
+    root = output_root(spark, data_dir)
+    paths = _history_paths(root, "odds_history")
+    capture.capture(spark, read_table(spark, data_dir, "odds_pages"), game, **paths)
+    return capture.history_of(spark, paths["history_path"], game)
+
+
+def stream_odds_history(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
+    """The odds history kept by a checkpointed stream over the captured pages."""
+    root = output_root(spark, data_dir)
+    pages = file_stream(spark, data_dir, "odds_pages", file_glob="odds_pages.parquet")
+    return stream_jobs.stream_odds_history(
+        spark, pages, game, checkpoint=f"{root}/_streams/odds_history_{game}",
+        **_history_paths(root, "odds_history_stream"))
+
+
+def stream_decisions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The decision table kept by a checkpointed stream over offer snapshots."""
+    root = output_root(spark, data_dir)
+    snapshots = file_stream(spark, data_dir, "offer_snapshots", file_glob="offer_snapshots.parquet")
+    return stream_jobs.stream_decisions(
+        spark, snapshots, _tables(spark, data_dir), _models(spark, data_dir, seed),
+        f"{root}/decisions_stream", f"{root}/_static", f"{root}/_streams/decisions")
+
+
+# ---------------------------------------------------------------- loaders and whole jobs
+
+def load_contests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw contests: write the clean table (replacing it) and the
+    quarantine of bad rows with their reason; return the clean table."""
+    root = output_root(spark, data_dir)
+    clean, bad = loaders.split_contests(read_table(spark, data_dir, "contests"))
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/contests")
+    return sinks.replace_table(clean, f"{root}/clean/contests")
+
+
+def load_player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct player lines of known matches; orphans quarantined."""
+    root = output_root(spark, data_dir)
+    clean, orphans = loaders.split_player_lines(read_table(spark, data_dir, "player_lines"),
+                                                read_table(spark, data_dir, "contests"))
+    orphans.write.mode("overwrite").parquet(f"{root}/quarantine/player_lines")
+    return sinks.replace_table(clean, f"{root}/clean/player_lines")
+
+
+def csgo_training_set(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write the sampled csgo training table over validated raw tables."""
+    root = output_root(spark, data_dir)
+    out = games.csgo_training_set(read_table(spark, data_dir, "contests"),
+                                  read_table(spark, data_dir, "player_lines"), seed)
+    out["bad_contests"].write.mode("overwrite").parquet(f"{root}/quarantine/csgo_training_contests")
+    out["orphan_lines"].write.mode("overwrite").parquet(f"{root}/quarantine/csgo_training_lines")
+    return sinks.replace_table(out["table"], f"{root}/tables/csgo_training_set")
+
+
+def _clean_inputs(spark: SparkSession, data_dir: str, root: str, prefix: str):
+    raw_contests = read_table(spark, data_dir, "contests")
+    clean, bad = loaders.split_contests(raw_contests)
+    lines, orphans = loaders.split_player_lines(read_table(spark, data_dir, "player_lines"), raw_contests)
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/{prefix}_contests")
+    orphans.write.mode("overwrite").parquet(f"{root}/quarantine/{prefix}_lines")
+    return raw_contests, clean.drop("year"), lines
+
+
+def dota_yearly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write dota team-year profiles and two-sided match rows from raw tables."""
+    root = output_root(spark, data_dir)
+    _, contests, lines = _clean_inputs(spark, data_dir, root, "dota_yearly")
+    parts = games.dota_parts(contests, lines, read_distinct(spark, data_dir, "squads"))
+    sinks.replace_table(parts["profile"], f"{root}/tables/dota_team_year_profile")
+    return sinks.replace_table(parts["tvc"], f"{root}/tables/dota_match_features")
+
+
+def dota_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one dota feature row per series and team from raw tables."""
+    root = output_root(spark, data_dir)
+    raw_contests, contests, lines = _clean_inputs(spark, data_dir, root, "dota_series")
+    known, unknown = loaders.split_series_results(read_table(spark, data_dir, "series_results"),
+                                                  raw_contests)
+    unknown.write.mode("overwrite").parquet(f"{root}/quarantine/series_results")
+    parts = games.dota_parts(contests, lines, read_distinct(spark, data_dir, "squads"))
+    outcome = dota.series_outcome(dota.series_games(known, contests))
+    series = dota.reduce_games_to_series(outcome, parts["dated"])
+    return sinks.replace_table(series, f"{root}/tables/dota_series_features")

@@ -135,23 +135,38 @@ def _resolution(team1: Column, team2: Column, has_features: Column) -> Column:
             .when(~has_features, F.lit("no_match_data")))
 
 
-def offer_features(game: str, t: Tables) -> DataFrame:
+def game_profiles(game: str, t: Tables) -> dict[str, DataFrame]:
+    """The static per-team (and per-pair) tables a game's offers are joined to."""
+    if game == "csgo":
+        parts = csgo_parts(t.distinct("contests"), t.distinct("player_lines"))
+        return {"profiles": parts["profiles"], "h2h": parts["h2h"]}
+    if game == "dota":
+        parts = dota_parts(t.distinct("contests"), t.distinct("player_lines"), t.distinct("squads"))
+        return {"latest": latest_profiles(parts["profile"])}
+    return {"profiles": lol.team_profile_mean(t.distinct("lol_averaged"))}
+
+
+def offer_features(game: str, t: Tables, profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per distinct snapshot of ``game``: offer columns, resolved team
     ids, ``resolution`` (team_not_found, no_match_data or null) and the
-    game's model features (zero-filled where the row has them)."""
+    game's model features (zero-filled where the row has them).
+
+    ``profiles`` are the game's static tables (see :func:`game_profiles`);
+    a caller scoring many batches computes them once.
+    """
+    profiles = profiles if profiles is not None else game_profiles(game, t)
     offers = _offers(t, game)
     features = SPECS[game].features
     base = ["offer_id", "game", "team1", "team2", "date", "team_1_odds"]
     if game == "csgo":
-        parts = csgo_parts(t.distinct("contests"), t.distinct("player_lines"))
         resolved = resolve.resolve_clean_name(_names(t, game), t.distinct("squads"), t.raw("name_aliases"))
-        cands = resolve.pair_candidates(offers, resolved, parts["profiles"])
+        cands = resolve.pair_candidates(offers, resolved, profiles["profiles"])
         chosen = cands.where(F.col("chosen")).select(
             "offer_id", F.col("t1_id").alias("_c1"), F.col("t2_id").alias("_c2"))
         first = cands.where(F.col("try_pos") == 0).select(
             "offer_id", F.col("t1_id").alias("_f1"), F.col("t2_id").alias("_f2"))
-        feats = csgo.cold_start_matchup(chosen.select(F.col("_c1").alias("t1_id"), F.col("_c2").alias("t2_id")),
-                                        parts["profiles"], parts["h2h"])
+        pairs = chosen.select(F.col("_c1").alias("t1_id"), F.col("_c2").alias("t2_id"))
+        feats = csgo.cold_start_matchup(pairs, profiles["profiles"], profiles["h2h"])
         feats = feats.select(F.col("team_1_id").alias("_c1"), F.col("team_2_id").alias("_c2"),
                              *features, F.lit(True).alias("_has"))
         rows = (offers.join(chosen, "offer_id", "left").join(first, "offer_id", "left")
@@ -159,9 +174,8 @@ def offer_features(game: str, t: Tables) -> DataFrame:
         t1 = F.coalesce("_c1", "_f1")
         t2 = F.coalesce("_c2", "_f2")
     elif game == "dota":
-        parts = dota_parts(t.distinct("contests"), t.distinct("player_lines"), t.distinct("squads"))
         resolved = resolve.resolve_word_key_fallback(_names(t, game), t.distinct("squads"))
-        latest = latest_profiles(parts["profile"])
+        latest = profiles["latest"]
         own = latest.select(F.col("team_id").alias("_t1"), *dota.PROFILE_FEATURES, F.lit(True).alias("_h1"))
         comp = latest.select(F.col("team_id").alias("_t2"),
                              *[F.col(c).alias("c_" + c) for c in dota.PROFILE_FEATURES], F.lit(True).alias("_h2"))
@@ -173,14 +187,14 @@ def offer_features(game: str, t: Tables) -> DataFrame:
         t1, t2 = F.col("_t1"), F.col("_t2")
     else:
         resolved = resolve.resolve_substring(_names(t, game), t.distinct("squads"))
-        profiles = lol.team_profile_mean(t.distinct("lol_averaged"))
-        matchups = resolve.matchup_by_name(offers, resolved, profiles, lol.SHARED, lol.MAIN_ONLY)
-        known = profiles.select("name")
+        lol_profiles = profiles["profiles"]
+        matchups = resolve.matchup_by_name(offers, resolved, lol_profiles, lol.SHARED, lol.MAIN_ONLY)
+        known = lol_profiles.select("name")
         r = resolved.select("name", "team_id")
         rows = (offers
                 .join(r.select(F.col("name").alias("team1"), F.col("team_id").alias("_t1")), "team1", "left")
                 .join(r.select(F.col("name").alias("team2"), F.col("team_id").alias("_t2")), "team2", "left")
-                .join(matchups, "offer_id", "left")
+                .join(matchups.drop("team1", "team2"), "offer_id", "left")
                 .join(known.select(F.col("name").alias("name"), F.lit(True).alias("_h1")), "name", "left")
                 .join(known.select(F.col("name").alias("c_name"), F.lit(True).alias("_h2")), "c_name", "left")
                 .withColumn("_has", F.col("_h1").isNotNull() & F.col("_h2").isNotNull()))
