@@ -28,6 +28,8 @@ from matchflow.functions.numbers import bucket
 
 FEATURES_VECTOR = "features_vector"
 STATS_MEMORY_MB = 32
+# Most settings of a search fitted at the same time (driver threads).
+MAX_PARALLEL_FITS = 16
 
 # The quick preset: 400 trees, square-root share of features per split, no
 # bootstrap, at least 2 rows per leaf; depth is bounded (MLlib allows at most 30).
@@ -123,12 +125,18 @@ SEARCH_SCHEMA = T.StructType([T.StructField("setting_id", T.IntegerType()),
 
 
 def random_search(spark: SparkSession, rows: DataFrame, features: list[str], fold_col: str,
-                  runs: int, seed: int, parallelism: int = 4) -> DataFrame:
+                  runs: int, seed: int, parallelism: int | None = None) -> DataFrame:
     """Three-fold cross-validated accuracy of ``runs`` drawn settings.
 
     ``rows`` need ``label``, the features and an integer fold column; folds
     are given by the caller (by match or pair), so no key spans two folds.
+    One fit keeps only as many tasks busy as the training table has
+    partitions, so settings are fitted side by side, as many as the cluster
+    has cores (at most ``MAX_PARALLEL_FITS``).
     """
+    if parallelism is None:
+        cores = spark.sparkContext.defaultParallelism
+        parallelism = max(2, min(MAX_PARALLEL_FITS, cores))
     settings = draw_settings(len(features), runs, seed)
     pipeline = forest(features, seed)
     rf = pipeline.getStages()[1]

@@ -30,10 +30,13 @@ def offer_names(snapshots: DataFrame, game: str) -> DataFrame:
 def apply_aliases(key: DataFrame, aliases: DataFrame, col: str) -> DataFrame:
     """Replace ``col`` by its canonical name where the alias table lists it.
 
-    The alias table is a fixed, hand-kept list, so it is broadcast.
+    The alias table is a short hand-kept list, but no hint forces a
+    broadcast: Spark broadcasts it only when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (checked again at run time by
+    adaptive execution), and uses a shuffled join for a list that outgrows it.
     """
     a = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
-    joined = key.join(F.broadcast(a), F.col(col) == F.col("_alias"), "left")
+    joined = key.join(a, F.col(col) == F.col("_alias"), "left")
     return joined.withColumn(col, F.coalesce("_canonical", col)).drop("_alias", "_canonical")
 
 

@@ -102,6 +102,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df if declared is None else check_schema(df, declared, name)
 
 
+# Tables whose rows are equal whenever their key (first column, never null) is
+# equal: one row per key is then the same as one row per distinct row. The
+# columns jobs filter on follow the key; the key fixes them, so grouping by
+# them changes nothing, and it lets those filters reach the Parquet scan.
+ROW_KEYS: dict[str, list[str]] = {
+    "squads": ["team_id", "game"],
+    "contests": ["match_id", "game"],
+    "odds_pages": ["page_id", "bookmaker", "layout"],
+    "offer_snapshots": ["snapshot_id", "game", "bookmaker"],
+    "name_aliases": ["alias"],
+}
+
+
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with exact repeated rows kept once."""
-    return read_table(spark, data_dir, name).dropDuplicates()
+    """The table with exact repeated rows kept once.
+
+    Where repeats are known to share a key, rows are de-duplicated on that key
+    alone. Spark plans that as an aggregate on the key, so columns a job never
+    uses are pruned from the scan and the shuffle; a whole-row distinct would
+    read and shuffle every column.
+    """
+    df = read_table(spark, data_dir, name)
+    key = ROW_KEYS.get(name)
+    return df.dropDuplicates(key) if key else df.dropDuplicates()
