@@ -22,9 +22,12 @@ from matchflow.functions.text import normalize_name, strip_noise, word_key
 
 def offer_names(snapshots: DataFrame, game: str) -> DataFrame:
     """Distinct team1 and team2 texts of one game's snapshots."""
-    s = snapshots.where(F.col("game") == game)
-    return (s.select(F.col("team1").alias("name"))
-            .union(s.select(F.col("team2").alias("name"))).distinct())
+    return names_of_offers(snapshots.where(F.col("game") == game))
+
+
+def names_of_offers(offers: DataFrame) -> DataFrame:
+    """Distinct team1 and team2 texts of ``offers``, both read in one pass."""
+    return offers.select(F.explode(F.array("team1", "team2")).alias("name")).distinct()
 
 
 def apply_aliases(key: DataFrame, aliases: DataFrame, col: str) -> DataFrame:

@@ -126,15 +126,6 @@ def _offers(t: Tables, game: str) -> DataFrame:
     return odds.snapshot_offers(snaps)
 
 
-def _names(t: Tables, game: str) -> DataFrame:
-    return resolve.offer_names(t.distinct("offer_snapshots"), game)
-
-
-def _resolution(team1: Column, team2: Column, has_features: Column) -> Column:
-    return (F.when(team1.isNull() | team2.isNull(), F.lit("team_not_found"))
-            .when(~has_features, F.lit("no_match_data")))
-
-
 def game_profiles(game: str, t: Tables) -> dict[str, DataFrame]:
     """The static per-team (and per-pair) tables a game's offers are joined to."""
     if game == "csgo":
@@ -152,29 +143,37 @@ def offer_features(game: str, t: Tables, profiles: dict[str, DataFrame] | None =
     game's model features (zero-filled where the row has them).
 
     ``profiles`` are the game's static tables (see :func:`game_profiles`);
-    a caller scoring many batches computes them once.
+    a caller scoring many batches computes them once. Without them they are
+    built here and cached: several branches of the plan read them, and they
+    hold one row per team (or pair), so caching them costs little while each
+    branch would otherwise re-read the whole match and player history.
     """
-    profiles = profiles if profiles is not None else game_profiles(game, t)
+    if profiles is None:
+        profiles = {name: df.cache() for name, df in game_profiles(game, t).items()}
     offers = _offers(t, game)
+    names = resolve.names_of_offers(offers)
     features = SPECS[game].features
     base = ["offer_id", "game", "team1", "team2", "date", "team_1_odds"]
     if game == "csgo":
-        resolved = resolve.resolve_clean_name(_names(t, game), t.distinct("squads"), t.raw("name_aliases"))
+        resolved = resolve.resolve_clean_name(names, t.distinct("squads"), t.raw("name_aliases"))
         cands = resolve.pair_candidates(offers, resolved, profiles["profiles"])
-        chosen = cands.where(F.col("chosen")).select(
-            "offer_id", F.col("t1_id").alias("_c1"), F.col("t2_id").alias("_c2"))
-        first = cands.where(F.col("try_pos") == 0).select(
-            "offer_id", F.col("t1_id").alias("_f1"), F.col("t2_id").alias("_f2"))
-        pairs = chosen.select(F.col("_c1").alias("t1_id"), F.col("_c2").alias("t2_id"))
+        # One row per offer: the chosen pair (first with data) and the first pair tried.
+        pair = F.struct(F.col("t1_id"), F.col("t2_id"))
+        picks = cands.groupBy("offer_id").agg(
+            F.max(F.when(F.col("chosen"), pair)).alias("_c"),
+            F.max(F.when(F.col("try_pos") == 0, pair)).alias("_f")).select(
+            "offer_id", F.col("_c.t1_id").alias("_c1"), F.col("_c.t2_id").alias("_c2"),
+            F.col("_f.t1_id").alias("_f1"), F.col("_f.t2_id").alias("_f2"))
+        pairs = (picks.where(F.col("_c1").isNotNull())
+                 .select(F.col("_c1").alias("t1_id"), F.col("_c2").alias("t2_id")).distinct())
         feats = csgo.cold_start_matchup(pairs, profiles["profiles"], profiles["h2h"])
         feats = feats.select(F.col("team_1_id").alias("_c1"), F.col("team_2_id").alias("_c2"),
                              *features, F.lit(True).alias("_has"))
-        rows = (offers.join(chosen, "offer_id", "left").join(first, "offer_id", "left")
-                .join(feats, ["_c1", "_c2"], "left"))
+        rows = offers.join(picks, "offer_id", "left").join(feats, ["_c1", "_c2"], "left")
         t1 = F.coalesce("_c1", "_f1")
         t2 = F.coalesce("_c2", "_f2")
     elif game == "dota":
-        resolved = resolve.resolve_word_key_fallback(_names(t, game), t.distinct("squads"))
+        resolved = resolve.resolve_word_key_fallback(names, t.distinct("squads"))
         latest = profiles["latest"]
         own = latest.select(F.col("team_id").alias("_t1"), *dota.PROFILE_FEATURES, F.lit(True).alias("_h1"))
         comp = latest.select(F.col("team_id").alias("_t2"),
@@ -186,7 +185,7 @@ def offer_features(game: str, t: Tables, profiles: dict[str, DataFrame] | None =
                 .withColumn("_has", F.col("_h1").isNotNull() & F.col("_h2").isNotNull()))
         t1, t2 = F.col("_t1"), F.col("_t2")
     else:
-        resolved = resolve.resolve_substring(_names(t, game), t.distinct("squads"))
+        resolved = resolve.resolve_substring(names, t.distinct("squads"))
         lol_profiles = profiles["profiles"]
         matchups = resolve.matchup_by_name(offers, resolved, lol_profiles, lol.SHARED, lol.MAIN_ONLY)
         known = lol_profiles.select("name")
