@@ -60,6 +60,34 @@ def labelled(rows: DataFrame, features: list[str], label: Column) -> DataFrame:
                     label.cast("double").alias("label")))
 
 
+def spread(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Training rows hash-partitioned on ``key`` over as many partitions as
+    the session has cores, in a fixed order within each partition.
+
+    MLlib fits every tree level with one task per input partition, so a small
+    training table that adaptive execution coalesced into a couple of
+    partitions would leave most cores idle for the whole fit; a large one
+    keeps about the partitions it had. The hash partitioning and the sort fix
+    which rows a task sees and in what order, so a seeded fit is reproducible.
+    """
+    n = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n, *[F.col(k) for k in key]).sortWithinPartitions(*rows.columns)
+
+
+def fit_spread(pipeline: Pipeline, rows: DataFrame, key: list[str]) -> PipelineModel:
+    """Fit ``pipeline`` on ``rows`` spread over the cores (see :func:`spread`).
+
+    A tree fit reads its input several times (row count, split candidates,
+    then its own cached copy), so the spread rows are cached for the length
+    of the fit instead of recomputing the feature plan behind them each time.
+    """
+    spread_rows = spread(rows, key).cache()
+    try:
+        return pipeline.fit(spread_rows)
+    finally:
+        spread_rows.unpersist()
+
+
 def forest(features: list[str], seed: int, **params) -> Pipeline:
     settings = {**FOREST_PRESET, **params}
     rf = RandomForestClassifier(featuresCol=FEATURES_VECTOR, labelCol="label", seed=seed,

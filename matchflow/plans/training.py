@@ -40,7 +40,7 @@ def training_table(spark: SparkSession, t: Tables, root: str, game: str, seed: i
 
 
 def fit_preset(rows: DataFrame, features: list[str], seed: int) -> PipelineModel:
-    return M.forest(features, seed).fit(rows)
+    return M.fit_spread(M.forest(features, seed), rows, ["key"])
 
 
 def ensure_model(spark: SparkSession, t: Tables, root: str, game: str, seed: int) -> PipelineModel:
@@ -60,7 +60,8 @@ def search(spark: SparkSession, t: Tables, root: str, game: str, seed: int,
     path = f"{root}/search/{game}-seed{seed}-runs{runs}"
     if not sinks.complete(spark, path):
         rows = training_table(spark, t, root, game, seed).where(F.col("split") == "train")
-        result = M.random_search(spark, rows, SPECS[game].features, "fold", runs, seed)
+        result = M.random_search(spark, M.spread(rows, ["key"]), SPECS[game].features, "fold",
+                                 runs, seed)
         result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -75,7 +76,7 @@ def refit_on_all(spark: SparkSession, t: Tables, root: str, game: str, seed: int
     """Refit the best setting on train and test rows together and save it."""
     params = best_params(search(spark, t, root, game, seed))
     rows = training_table(spark, t, root, game, seed)
-    fitted = M.forest(SPECS[game].features, seed, **params).fit(rows)
+    fitted = M.fit_spread(M.forest(SPECS[game].features, seed, **params), rows, ["key"])
     M.save_model(fitted, model_path(root, game), overwrite=overwrite)
     scored = M.score(fitted, rows, ["label"])
     return scored.agg(F.count(F.lit(1)).alias("n_rows"),
@@ -106,7 +107,7 @@ def train_and_evaluate(spark: SparkSession, t: Tables, root: str, game: str, run
     params = best_params(search(spark, t, root, game, seed))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    fitted = M.forest(SPECS[game].features, seed, **params).fit(train)
+    fitted = M.fit_spread(M.forest(SPECS[game].features, seed, **params), train, ["key"])
     metrics = M.probability_metrics(M.score(fitted, test, ["label"]), "p_win", "label").first()
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     run = spark.createDataFrame([(run_name, game, M.params_json(params), int(counts.get("train", 0)),
@@ -121,6 +122,6 @@ def holdout_scores(train: DataFrame, test: DataFrame, features: list[str], seed:
                    boosted: bool = False) -> DataFrame:
     """Fit on ``train`` and score ``test``: match_id, cold, label, p_win, prediction."""
     pipeline = M.boosted(features, seed) if boosted else M.forest(features, seed)
-    fitted = pipeline.fit(train)
+    fitted = M.fit_spread(pipeline, train, ["match_id", "cold"])
     return M.score(fitted, test, ["match_id", "cold", "label"]).select(
         "match_id", "cold", "label", "p_win", "prediction")
