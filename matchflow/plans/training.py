@@ -60,8 +60,10 @@ def search(spark: SparkSession, t: Tables, root: str, game: str, seed: int,
     path = f"{root}/search/{game}-seed{seed}-runs{runs}"
     if not sinks.complete(spark, path):
         rows = training_table(spark, t, root, game, seed).where(F.col("split") == "train")
-        result = M.random_search(spark, M.spread(rows, ["key"]), SPECS[game].features, "fold",
-                                 runs, seed)
+        # Not spread over the cores: the search keeps them busy with settings
+        # fitted side by side, and every extra partition would add a full
+        # copy of the split statistics to each tree level's shuffle.
+        result = M.random_search(spark, rows, SPECS[game].features, "fold", runs, seed)
         result.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
