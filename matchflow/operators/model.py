@@ -28,8 +28,9 @@ from matchflow.functions.numbers import bucket
 
 FEATURES_VECTOR = "features_vector"
 STATS_MEMORY_MB = 32
-# Most settings of a search fitted at the same time (driver threads).
-MAX_PARALLEL_FITS = 16
+# Most settings of a search fitted at the same time (driver threads); more
+# than four made a search slower on one 8-core machine.
+MAX_PARALLEL_FITS = 4
 
 # The quick preset: 400 trees, square-root share of features per split, no
 # bootstrap, at least 2 rows per leaf; depth is bounded (MLlib allows at most 30).
