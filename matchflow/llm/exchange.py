@@ -7,6 +7,7 @@ rows like any others, and the receiving task works on whole arrays again.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,3 +50,12 @@ def gather(batches: Iterator[pa.RecordBatch], **types: np.dtype) -> dict[str, np
 
 def by_part(dealt: DataFrame, parts: int) -> DataFrame:
     return dealt.repartition(parts, "part")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished passes.
+
+    It does so once neither Python nor the JVM holds their plans any more.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -135,8 +135,7 @@ def repeated_ranges(docs: DataFrame, symbols: Callable[[pa.Array], tuple[np.ndar
         found.append(exchange.by_part(dealt, parts).mapInArrow(
             find, exchange.dealt_schema("row", "start", "end")).checkpoint())
         del dealt
-        # Spark deletes the shuffle files of a pass once the JVM has collected its plan.
-        spark.sparkContext._jvm.System.gc()
+        exchange.release_shuffles(spark)
     return reduce(DataFrame.union, found)
 
 

@@ -27,33 +27,23 @@ MEMORY_BYTES = 64 << 20
 
 
 def _array(size: int) -> np.ndarray:
-    if size <= MEMORY_BYTES:
-        return np.empty(size, np.uint8)
-    return np.memmap(tempfile.TemporaryFile(), np.uint8, "w+", shape=(size,))
-
-
-def _inserted(old: np.ndarray, places: np.ndarray, values: np.ndarray | int) -> np.ndarray:
-    """``old`` with ``values`` put in at the sorted ``places`` of the new array."""
-    new = _array(len(old) + len(places))
-    kept = np.ones(len(new), bool)
-    kept[places] = False
-    new[kept] = old
-    new[places] = values
-    return new
+    if 2 * size <= MEMORY_BYTES:
+        return np.empty(size, np.uint16)
+    return np.memmap(tempfile.TemporaryFile(), np.uint16, "w+", shape=(size,))
 
 
 class SuffixOrder:
     """All suffixes of a collection of strings in sorted order.
 
     ``strings`` are rows of bytes, right-aligned, with 0 before the first byte;
-    bytes are 1 to 255. ``before[k]`` is the symbol in front of the k-th suffix,
-    ``common[k]`` the length of its common prefix with the one above (to 254).
+    bytes are 1 to 255. Each entry of ``entries`` stands for a suffix: the symbol
+    in front of it in the upper byte, the length of its common prefix with the
+    suffix above (to 254) in the lower one. One more entry closes the array.
     """
 
     def __init__(self, strings: np.ndarray):
         self.count, self.columns = strings.shape
-        self.before = np.zeros(self.count, np.uint8)
-        self.common = np.zeros(self.count, np.uint8)
+        self.entries = np.zeros(self.count + 1, np.uint16)
         # Strings still growing, and where their longest suffix so far stands.
         alive, place = np.arange(self.count), np.arange(self.count)
         for column in range(self.columns - 1, -1, -1):
@@ -64,52 +54,60 @@ class SuffixOrder:
                 break
             place = self._insert(place, symbol)
 
+    def _before(self) -> np.ndarray:
+        return (self.entries[:-1] >> 8).astype(np.uint8)
+
     def _insert(self, place: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """Put a symbol before the suffixes at ``place`` and insert the longer suffixes."""
-        self.before[place] = symbol
-        by_symbol = np.argsort(self.before, kind="stable")
-        ends = np.cumsum(np.bincount(self.before, minlength=256))
+        self.entries[place] |= symbol.astype(np.uint16) << 8
+        before = self._before()
+        by_symbol = np.argsort(before, kind="stable")
+        ends = np.cumsum(np.bincount(before, minlength=256))
         # A suffix cS follows those with smaller first symbols and those cT with T before S.
+        order = np.lexsort((place, symbol))
+        key = symbol[order].astype(np.int64) * len(before) + place[order]
         rank = np.empty(len(place), np.int64)
         for c in np.unique(symbol):
-            own = symbol == c
-            rank[own] = ends[c - 1] + np.searchsorted(by_symbol[ends[c - 1]:ends[c]], place[own])
+            own = slice(*np.searchsorted(key, (int(c) * len(before), (int(c) + 1) * len(before))))
+            rank[order[own]] = ends[c - 1] + np.searchsorted(by_symbol[ends[c - 1]:ends[c]], place[order[own]])
         target = self.count + rank - ends[0]
-        above = self._common_prefix(by_symbol, ends, rank, symbol)
-        below = self._common_prefix(by_symbol, ends, rank + 1, symbol)
-        order = np.argsort(target)
-        self.before = _inserted(self.before, target[order], 0)
-        common = _inserted(self.common, target[order], above[order])
+        common = self.entries & 255
+        above = self._common_prefix(common, by_symbol, ends, rank, symbol)
+        below = self._common_prefix(common, by_symbol, ends, rank + 1, symbol)
+        new = _array(len(self.entries) + len(place))
+        kept = np.ones(len(new), bool)
+        kept[target] = False
+        new[kept] = self.entries
+        new[target] = above
         after = target + 1
-        inside = after < len(common)
-        common[after[inside]] = below[inside]
-        self.common = common
+        new[after] = (new[after] & 0xFF00) | below
+        self.entries = new
         return target
 
-    def _common_prefix(self, by_symbol: np.ndarray, ends: np.ndarray, rank: np.ndarray,
+    @staticmethod
+    def _common_prefix(common: np.ndarray, by_symbol: np.ndarray, ends: np.ndarray, rank: np.ndarray,
                        symbol: np.ndarray) -> np.ndarray:
         """Common prefix of the suffix of each rank with the one above, if both begin alike."""
-        found = np.zeros(len(rank), np.uint8)
+        found = np.zeros(len(rank), np.uint16)
         same = np.flatnonzero((rank > ends[symbol.astype(np.int64) - 1]) & (rank < ends[symbol]))
         if len(same):
             low, high = by_symbol[rank[same] - 1] + 1, by_symbol[rank[same]] + 1
             order = np.argsort(low)
             bounds = np.stack([low[order], high[order]], axis=1).ravel()
-            padded = np.append(self.common, np.uint8(0))
-            least = np.minimum.reduceat(padded, bounds)[::2]
-            found[same[order]] = np.minimum(least, 253) + 1
+            found[same[order]] = np.minimum(np.minimum.reduceat(common, bounds)[::2], 253) + 1
         return found
 
     def places(self) -> np.ndarray:
         """Where the suffix beginning at each byte of each string stands; -1 before its start."""
-        by_symbol = np.argsort(self.before, kind="stable")
-        finished = np.count_nonzero(self.before == 0)
+        before = self._before()
+        by_symbol = np.argsort(before, kind="stable")
+        finished = np.count_nonzero(before == 0)
         step = np.empty(len(by_symbol), np.int64)
         step[by_symbol] = np.arange(len(by_symbol)) - finished + self.count
         found = np.full((self.count, self.columns), -1, np.int64)
         alive, place = np.arange(self.count), np.arange(self.count)
         for column in range(self.columns - 1, -1, -1):
-            going = self.before[place] > 0
+            going = before[place] > 0
             alive, place = alive[going], step[place[going]]
             found[alive, column] = place
         return found
@@ -129,7 +127,7 @@ def repeated_windows(pieces: Pieces, window: int) -> np.ndarray:
     suffixes = SuffixOrder(strings.astype(np.uint8))
     place = suffixes.places()[:, :width - window + 1]
     string, column = np.nonzero(place >= 0)
-    group = np.cumsum(suffixes.common < window)[place[string, column]]
+    group = np.cumsum((suffixes.entries[:-1] & 255) < window)[place[string, column]]
     first = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, group, owner[string])
     earliest = np.full((len(one), width - window + 1), np.iinfo(np.int64).max)
