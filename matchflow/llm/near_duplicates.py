@@ -9,9 +9,9 @@ the corpus shares, so where it costs less they get half as many segments, and a
 segment also meets those that lack one of its shingles.
 
 Equal sets are one node from the start. Documents that meet are first compared
-with one other per segment; only what is still apart then is compared in full,
-after a bound from small sketches of the sets. So a group of a million copies
-costs a million comparisons, not their square.
+with a few nodes of their group; only what is still apart then is compared in
+full. Small sketches of the sets rule out most pairs beforehand. So a group of a
+million copies costs some million comparisons, not their square.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from matchflow.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 SKETCH_WORDS = 4
+#: Different nodes that a group is compared with in each round; 0 compares all that is still apart.
+HUBS = (1, 8, 0)
 
 
 class Band:
@@ -196,6 +198,31 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words_each: int,
     return sides.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
+def _hub_pairs(apart: DataFrame, hubs: int) -> DataFrame:
+    """Each node ``p`` with one node ``q`` per key.
+
+    A group that shares many keys has up to ``hubs`` different nodes ``q``.
+    """
+    draw = F.xxhash64("node", F.pmod("key", F.lit(hubs)), F.lit(hubs))
+    one = apart.groupBy("key").agg(F.min_by(
+        F.struct("node", "n_shingles", "sketch", "component"), draw).alias("q"))
+    return apart.alias("p").join(one, "key").where("p.component <> q.component")
+
+
+def _all_pairs(apart: DataFrame) -> DataFrame:
+    """All nodes ``p`` and ``q`` that share a key and are not connected yet."""
+    return apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key"))
+                                 & (F.col("p.component") < F.col("q.component")))
+
+
+def _still_apart(met: DataFrame, joined: DataFrame) -> DataFrame:
+    """The meetings of keys whose nodes are in several components."""
+    now = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("key")
+    return now.join(several, "key")
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of two sets allow the similarity."""
     bits = [F.bit_count(F.col("p.sketch")[i].bitwiseXOR(F.col("q.sketch")[i]))
@@ -224,24 +251,21 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS,
     sets = described(docs, words_each).checkpoint()
     known = sets.where("doc_id is not null and node is not null")
     named = docs.where("doc_id is not null")
-    met = meetings(named, words_each, percent).checkpoint()
-    hubs = met.groupBy("key").agg(F.min("node").alias("b"))
-    first = met.join(hubs, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    links = similar(first, named, known, words_each, percent).checkpoint()
-
-    joined = components(links)
-    apart = met.join(joined, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    open_keys = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("key")
     small = known.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"),
                                       F.first("sketch").alias("sketch"))
-    still = apart.join(open_keys, "key").join(small, "node").checkpoint()
-    second = still.alias("p").join(still.alias("q"), (F.col("p.key") == F.col("q.key"))
-                                   & (F.col("p.component") < F.col("q.component")) & _may_link(percent)) \
-        .select(F.least("p.node", "q.node").alias("b"), F.greatest("p.node", "q.node").alias("a")) \
-        .distinct().join(first, ["a", "b"], "left_anti").select("a", "b")
-    links = links.union(similar(second, named, known, words_each, percent))
+    met = meetings(named, words_each, percent).checkpoint()
+    exchange.release_shuffles(docs.sparkSession)
+    apart = met.join(small, "node").withColumn("component", F.col("node"))
+    links = None
+    for hubs in HUBS:
+        pairs = _hub_pairs(apart, hubs) if hubs else _all_pairs(apart)
+        near = pairs.where(_may_link(percent)).select(
+            F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b")).distinct()
+        found = similar(near.checkpoint(), named, known, words_each, percent)
+        links = (links.union(found) if links else found).checkpoint()
+        if hubs:
+            apart = _still_apart(apart.drop("component"), components(links)).checkpoint()
+            exchange.release_shuffles(docs.sparkSession)
     # A document that repeats with another text ties its sets together.
     same_id = known.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("high")) \
         .where("b < high").join(known, "doc_id").select(F.col("node").alias("a"), "b")
