@@ -21,7 +21,7 @@ from matchflow.session import output_root
 from matchflow.sources import current_odds, loaders, sinks
 from matchflow.sources.pages import page_elements
 from matchflow.streaming import jobs as stream_jobs
-from matchflow.streaming.jobs import file_stream
+from matchflow.streaming.jobs import table_stream
 from matchflow.sources.tables import read_distinct, read_table
 
 DEFAULT_SEED = 7
@@ -313,7 +313,9 @@ def decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of the decisions, also written as CSV with a header."""
     report = odds.decision_report(odds_gap_decision(spark, data_dir))
     path = output_root(spark, data_dir) + "/decision_report_csv"
-    report.write.mode("overwrite").option("header", True).csv(path)
+    # A missing value is a single space, which the writer would trim by default.
+    report.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(path)
     return report
 
 
@@ -496,8 +498,9 @@ def compare_odds(spark: SparkSession, data_dir: str, game: str = "csgo",
 
 def compare_all_games(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     root = output_root(spark, data_dir)
-    return compare.compare_all_games(spark, _tables(spark, data_dir), _models(spark, data_dir, seed),
-                                     root + "/decisions")
+    t = _tables(spark, data_dir)
+    return compare.compare_all_games(
+        spark, t, lambda game: training.ensure_model(spark, t, root, game, seed), root + "/decisions")
 
 
 def offer_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,7 +531,7 @@ def capture_odds_history(spark: SparkSession, data_dir: str, game: str = DEFAULT
 def stream_odds_history(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
     """The odds history kept by a checkpointed stream over the captured pages."""
     root = output_root(spark, data_dir)
-    pages = file_stream(spark, data_dir, "odds_pages", file_glob="odds_pages.parquet")
+    pages = table_stream(spark, data_dir, "odds_pages")
     return stream_jobs.stream_odds_history(
         spark, pages, game, checkpoint=f"{root}/_streams/odds_history_{game}",
         **_history_paths(root, "odds_history_stream"))
@@ -537,7 +540,7 @@ def stream_odds_history(spark: SparkSession, data_dir: str, game: str = DEFAULT_
 def stream_decisions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The decision table kept by a checkpointed stream over offer snapshots."""
     root = output_root(spark, data_dir)
-    snapshots = file_stream(spark, data_dir, "offer_snapshots", file_glob="offer_snapshots.parquet")
+    snapshots = table_stream(spark, data_dir, "offer_snapshots")
     return stream_jobs.stream_decisions(
         spark, snapshots, _tables(spark, data_dir), _models(spark, data_dir, seed),
         f"{root}/decisions_stream", f"{root}/_static", f"{root}/_streams/decisions")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.numbers import bucket, ratio
+from matchflow.operators.model import split_column
 
 PROFILE_STATS = ["kddiffs", "fkdiff", "my_rate", "hs_rate", "page_rating"]
 PROFILE_RECORD = ["wins", "games", "winrate"]
@@ -94,8 +95,7 @@ def sample_rows(rows: DataFrame, seed: int, keep_percent: int = 75) -> DataFrame
 def holdout_split(rows: DataFrame, seed: int, test_percent: int = 20) -> DataFrame:
     """'test' for about ``test_percent`` of matches, else 'train'; both rows of a
     match share the split."""
-    return rows.withColumn("split", F.when(bucket(seed, "split", F.col("match_id")) < test_percent,
-                                           F.lit("test")).otherwise(F.lit("train")))
+    return rows.withColumn("split", split_column(F.col("match_id"), seed, test_percent))
 
 
 def fill_features(df: DataFrame, features: list[str]) -> DataFrame:
@@ -120,7 +120,8 @@ def cold_start_matchup(pairs: DataFrame, profiles: DataFrame, h2h: DataFrame) ->
               .join(_side(profiles, "team_2_id", "_c"), "team_2_id")
               .join(h2h, ["team_1_id", "team_2_id"], "left"))
     return joined.select("team_1_id", "team_2_id", *SIDE_COLUMNS,
-                         F.coalesce("wins_", F.lit(0)).cast("long").alias("wins_"),
+                         F.when(F.col("games_").isNull(), F.lit(0)).otherwise(F.col("wins_"))
+                         .cast("long").alias("wins_"),
                          F.coalesce("games_", F.lit(0)).cast("long").alias("games_"),
                          F.coalesce("winrate_against_each_other", F.lit(0.0))
                          .alias("winrate_against_each_other"))

@@ -58,7 +58,9 @@ def team_or_pair_stats(winrate: DataFrame, h2h: DataFrame, team_id: int,
                        opponent_id: int | None = None) -> DataFrame:
     """The record of one team, and of one ordered pair when an opponent is given.
 
-    Any id is an ordinary team (0 included); an unknown team gives no row.
+    Any id is an ordinary team (0 included); an unknown team gives no row. A
+    pair that never met has 0 games and wins; wins are null when the pair met
+    but no outcome is known.
     """
     team = winrate.where(F.col("team_id") == F.lit(team_id))
     if opponent_id is None:
@@ -72,7 +74,8 @@ def team_or_pair_stats(winrate: DataFrame, h2h: DataFrame, team_id: int,
     return (team.join(pair, "team_id", "left")
             .select("team_id", "wins", "games", "winrate",
                     F.coalesce("pair_games", F.lit(0)).cast("long").alias("pair_games"),
-                    F.coalesce("pair_wins", F.lit(0)).cast("long").alias("pair_wins")))
+                    F.when(F.col("pair_games").isNull(), F.lit(0)).otherwise(F.col("pair_wins"))
+                    .cast("long").alias("pair_wins")))
 
 
 def _prior_totals(daily: DataFrame, keys: list[str]) -> DataFrame:

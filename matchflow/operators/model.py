@@ -28,9 +28,9 @@ from matchflow.functions.numbers import bucket
 
 FEATURES_VECTOR = "features_vector"
 STATS_MEMORY_MB = 32
-# Most settings of a search fitted at the same time (driver threads); more
-# than four made a search slower on one 8-core machine.
-MAX_PARALLEL_FITS = 4
+# Session setting: how many settings of a search are fitted at the same time.
+# By default one for every two cores of the cluster.
+PARALLEL_FITS_KEY = "spark.matchflow.parallelFits"
 
 # The quick preset: 400 trees, square-root share of features per split, no
 # bootstrap, at least 2 rows per leaf; depth is bounded (MLlib allows at most 30).
@@ -112,7 +112,9 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def split_column(key: Column, seed: int, test_percent: int = 20) -> Column:
-    return F.when(bucket(seed, "split", key) < test_percent, F.lit("test")).otherwise(F.lit("train"))
+    """'test' for about ``test_percent`` of the keys, else 'train'; a number splits as its text."""
+    return F.when(bucket(seed, "split", key.cast("string")) < test_percent,
+                  F.lit("test")).otherwise(F.lit("train"))
 
 
 def fold_column(key: Column, seed: int, folds: int = 3) -> Column:
@@ -160,12 +162,12 @@ def random_search(spark: SparkSession, rows: DataFrame, features: list[str], fol
     ``rows`` need ``label``, the features and an integer fold column; folds
     are given by the caller (by match or pair), so no key spans two folds.
     One fit keeps only as many tasks busy as the training table has
-    partitions, so settings are fitted side by side, as many as the cluster
-    has cores (at most ``MAX_PARALLEL_FITS``).
+    partitions, so settings are fitted side by side, as many as
+    ``parallelism`` or the session setting ``PARALLEL_FITS_KEY`` says.
     """
     if parallelism is None:
-        cores = spark.sparkContext.defaultParallelism
-        parallelism = max(2, min(MAX_PARALLEL_FITS, cores))
+        half = max(2, spark.sparkContext.defaultParallelism // 2)
+        parallelism = int(spark.conf.get(PARALLEL_FITS_KEY, str(half)))
     settings = draw_settings(len(features), runs, seed)
     pipeline = forest(features, seed)
     rf = pipeline.getStages()[1]

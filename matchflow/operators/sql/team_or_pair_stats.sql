@@ -13,5 +13,5 @@ pair AS (
   FROM c WHERE t1_id = 101 AND t2_id = 1046)
 SELECT team_id, wins, games, winrate,
        CAST(coalesce((SELECT games_ FROM pair), 0) AS BIGINT) AS pair_games,
-       CAST(coalesce((SELECT wins_ FROM pair), 0) AS BIGINT) AS pair_wins
+       CAST((SELECT CASE WHEN games_ = 0 THEN 0 ELSE wins_ END FROM pair) AS BIGINT) AS pair_wins
 FROM wr WHERE team_id = 101

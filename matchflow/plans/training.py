@@ -11,6 +11,7 @@ number of settings instead of repeating it.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,9 @@ def ensure_model(spark: SparkSession, t: Tables, root: str, game: str, seed: int
     path = model_path(root, game)
     if not sinks.exists(spark, path):
         rows = training_table(spark, t, root, game, seed)
-        M.save_model(fit_preset(rows, SPECS[game].features, seed), path, overwrite=False)
+        # Another job may save its model meanwhile; whichever is complete first stays.
+        written = M.save_model(fit_preset(rows, SPECS[game].features, seed), f"{path}-{uuid.uuid4().hex}")
+        sinks.publish(spark, written, path)
     return M.load_model(path)
 
 

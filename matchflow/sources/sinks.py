@@ -21,6 +21,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def publish(spark: SparkSession, written: str, path: str) -> bool:
+    """Move the finished folder ``written`` to ``path`` unless something is there already."""
+    fs, target = _fs(spark, path)
+    source = _fs(spark, written)[1]
+    fs.mkdirs(target.getParent())
+    return not fs.exists(target) and bool(fs.rename(source, target))
+
+
 def complete(spark: SparkSession, path: str) -> bool:
     """A Parquet folder whose write finished (Spark leaves a _SUCCESS marker)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
