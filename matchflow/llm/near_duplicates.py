@@ -232,6 +232,21 @@ def _may_link(percent: int) -> Column:
         (sum(bits[1:], bits[0]) * (100 + percent) <= (small + large) * (100 - percent))
 
 
+def _links(apart: DataFrame, hubs: int, docs: DataFrame, sets: DataFrame, words_each: int,
+           percent: int) -> DataFrame:
+    """The links ``a``, ``b`` found in one round, stored.
+
+    No plan outlives the call, so Spark can delete the shuffle files behind it.
+    """
+    pairs = _hub_pairs(apart, hubs) if hubs else _all_pairs(apart)
+    near = pairs.where(_may_link(percent)).select(
+        F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b")) \
+        .distinct().checkpoint()
+    del pairs
+    exchange.release_shuffles(docs.sparkSession)
+    return similar(near, docs, sets, words_each, percent).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS,
                     percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
@@ -258,11 +273,9 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS,
     apart = met.join(small, "node").withColumn("component", F.col("node"))
     links = None
     for hubs in HUBS:
-        pairs = _hub_pairs(apart, hubs) if hubs else _all_pairs(apart)
-        near = pairs.where(_may_link(percent)).select(
-            F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b")).distinct()
-        found = similar(near.checkpoint(), named, known, words_each, percent)
-        links = (links.union(found) if links else found).checkpoint()
+        found = _links(apart, hubs, named, known, words_each, percent)
+        links = links.union(found) if links else found
+        exchange.release_shuffles(docs.sparkSession)
         if hubs:
             apart = _still_apart(apart.drop("component"), components(links)).checkpoint()
             exchange.release_shuffles(docs.sparkSession)
