@@ -369,8 +369,10 @@ def drop_by_profile(spark: SparkSession, data_dir: str, profile: str = "predict"
 DEFAULT_GAME = "csgo"
 
 
-def _elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_elements(read_table(spark, data_dir, "odds_pages"))
+def _elements(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:
+    """Elements of all pages, or of those with one layout; others are then not parsed."""
+    pages = read_table(spark, data_dir, "odds_pages")
+    return page_elements(pages if layout is None else pages.where(F.col("layout") == layout))
 
 
 def drop_invalid_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,11 +386,11 @@ def filter_game(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_bet_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offers.bet_types(_elements(spark, data_dir))
+    return offers.bet_types(_elements(spark, data_dir, "table"))
 
 
 def route_special_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offers.special_markets(_elements(spark, data_dir))
+    return offers.special_markets(_elements(spark, data_dir, "table"))
 
 
 def extract_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,21 +398,21 @@ def extract_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_table_offers(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
-    good, _ = offers.table_offers(_elements(spark, data_dir), game)
+    good, _ = offers.table_offers(_elements(spark, data_dir, "table"), game)
     return good
 
 
 def extract_embedded_offers(spark: SparkSession, data_dir: str, game: str = DEFAULT_GAME) -> DataFrame:
-    good, _ = offers.embedded_offers(_elements(spark, data_dir), game)
+    good, _ = offers.embedded_offers(_elements(spark, data_dir, "embedded"), game)
     return good
 
 
 def last_offer_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offers.last_offer_per_title(_elements(spark, data_dir))
+    return offers.last_offer_per_title(_elements(spark, data_dir, "embedded"))
 
 
 def pivot_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offers.pivot_odds(_elements(spark, data_dir))
+    return offers.pivot_odds(_elements(spark, data_dir, "embedded"))
 
 
 # ---------------------------------------------------------------- models and decisions

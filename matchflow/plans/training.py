@@ -1,11 +1,12 @@
 """Training jobs: fit, search, refit, evaluate, log and persist one model per
 game.
 
-Training tables are written once per dataset and read back, so the many
-passes of a search read compact Parquet instead of recomputing the feature
-joins, and the lineage of every fit is short. Search results are stored too:
-refitting or logging a run reuses the search of the same dataset, seed and
-number of settings instead of repeating it.
+Training tables are written once per state of the input files and read back,
+so the many passes of a search read compact Parquet instead of recomputing the
+feature joins, and the lineage of every fit is short. Search results are stored
+too: refitting or logging a run reuses the search of the same input, seed and
+number of settings instead of repeating it. New input files lead to a new table
+and a new search.
 """
 
 from __future__ import annotations
@@ -25,13 +26,21 @@ from matchflow.sources import sinks
 SEARCH_RUNS = {"csgo": 50, "dota": 50, "lol": 30}
 
 
+TRAINING_INPUTS = {"csgo": ["contests", "player_lines"], "dota": ["contests", "player_lines", "squads"],
+                   "lol": ["lol_averaged"]}
+
+
+def _input_state(t: Tables, game: str) -> str:
+    return sinks.fingerprint([t.raw(name) for name in TRAINING_INPUTS[game]])
+
+
 def model_path(root: str, game: str) -> str:
     return f"{root}/models/{game}"
 
 
 def training_table(spark: SparkSession, t: Tables, root: str, game: str, seed: int) -> DataFrame:
-    """The game's labelled rows with split and fold columns, written once."""
-    path = f"{root}/training/{game}-seed{seed}"
+    """The game's labelled rows with split and fold columns, written once per input."""
+    path = f"{root}/training/{game}-seed{seed}-{_input_state(t, game)}"
     if not sinks.complete(spark, path):
         rows = training_rows(game, t, seed)
         rows = rows.select("*", M.split_column(F.col("key"), seed).alias("split"),
@@ -60,7 +69,7 @@ def search(spark: SparkSession, t: Tables, root: str, game: str, seed: int,
            runs: int | None = None) -> DataFrame:
     """Cross-validated settings of the game's search over its 'train' rows."""
     runs = runs or SEARCH_RUNS[game]
-    path = f"{root}/search/{game}-seed{seed}-runs{runs}"
+    path = f"{root}/search/{game}-seed{seed}-runs{runs}-{_input_state(t, game)}"
     if not sinks.complete(spark, path):
         rows = training_table(spark, t, root, game, seed).where(F.col("split") == "train")
         # Not spread over the cores: the search keeps them busy with settings

@@ -7,6 +7,8 @@ Hadoop configuration, so the same code works on a shared cluster store.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,6 +36,17 @@ def publish(spark: SparkSession, written: str, path: str) -> bool:
     return not fs.exists(target) and bool(fs.rename(source, target))
 
 
+def fingerprint(tables: list[DataFrame]) -> str:
+    """A short digest of the files behind ``tables``; it changes when any of them does."""
+    digest = hashlib.sha1()
+    for uri in sorted({f for t in tables for f in t.inputFiles()}):
+        spark = tables[0].sparkSession
+        fs, path = _fs(spark, spark.sparkContext._jvm.java.net.URI(uri))
+        status = fs.getFileStatus(path)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:12]
+
+
 def complete(spark: SparkSession, path: str) -> bool:
     """A Parquet folder whose write finished (Spark leaves a _SUCCESS marker)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
