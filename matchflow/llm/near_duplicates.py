@@ -198,19 +198,23 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words_each: int,
     return sides.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
-def _hub_pairs(apart: DataFrame, hubs: int) -> DataFrame:
-    """Each node ``p`` with one node ``q`` per key.
+def _hub_pairs(apart: DataFrame, hubs: int, small: DataFrame) -> DataFrame:
+    """Each node ``p`` with one node ``q`` per key, every pair once.
 
-    A group that shares many keys has up to ``hubs`` different nodes ``q``.
+    A group that shares many keys has up to ``hubs`` different nodes ``q``. Sizes
+    and sketches join the distinct pairs, so they are not shuffled for every key.
     """
     draw = F.xxhash64("node", F.pmod("key", F.lit(hubs)), F.lit(hubs))
-    one = apart.groupBy("key").agg(F.min_by(
-        F.struct("node", "n_shingles", "sketch", "component"), draw).alias("q"))
-    return apart.alias("p").join(one, "key").where("p.component <> q.component")
+    one = apart.groupBy("key").agg(F.min_by(F.struct("node", "component"), draw).alias("hub"))
+    pairs = apart.join(one, "key").where("component <> hub.component") \
+        .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    return pairs.join(small.alias("p"), F.col("a") == F.col("p.node")) \
+        .join(small.alias("q"), F.col("b") == F.col("q.node"))
 
 
-def _all_pairs(apart: DataFrame) -> DataFrame:
+def _all_pairs(apart: DataFrame, small: DataFrame) -> DataFrame:
     """All nodes ``p`` and ``q`` that share a key and are not connected yet."""
+    apart = apart.join(small, "node")
     return apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key"))
                                  & (F.col("p.component") < F.col("q.component")))
 
@@ -232,13 +236,13 @@ def _may_link(percent: int) -> Column:
         (sum(bits[1:], bits[0]) * (100 + percent) <= (small + large) * (100 - percent))
 
 
-def _links(apart: DataFrame, hubs: int, docs: DataFrame, sets: DataFrame, words_each: int,
-           percent: int) -> DataFrame:
+def _links(apart: DataFrame, hubs: int, small: DataFrame, docs: DataFrame, sets: DataFrame,
+           words_each: int, percent: int) -> DataFrame:
     """The links ``a``, ``b`` found in one round, stored.
 
     No plan outlives the call, so Spark can delete the shuffle files behind it.
     """
-    pairs = _hub_pairs(apart, hubs) if hubs else _all_pairs(apart)
+    pairs = _hub_pairs(apart, hubs, small) if hubs else _all_pairs(apart, small)
     near = pairs.where(_may_link(percent)).select(
         F.greatest("p.node", "q.node").alias("a"), F.least("p.node", "q.node").alias("b")) \
         .distinct().checkpoint()
@@ -270,10 +274,10 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS,
                                       F.first("sketch").alias("sketch"))
     met = meetings(named, words_each, percent).checkpoint()
     exchange.release_shuffles(docs.sparkSession)
-    apart = met.join(small, "node").withColumn("component", F.col("node"))
+    apart = met.withColumn("component", F.col("node"))
     links = None
     for hubs in HUBS:
-        found = _links(apart, hubs, named, known, words_each, percent)
+        found = _links(apart, hubs, small, named, known, words_each, percent)
         links = links.union(found) if links else found
         exchange.release_shuffles(docs.sparkSession)
         if hubs:
