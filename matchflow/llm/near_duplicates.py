@@ -10,7 +10,7 @@ segment also meets those that lack one of its shingles.
 
 Equal sets are one node from the start. Documents that meet are first compared
 with a few nodes of their group; only what is still apart then is compared in
-full. Small sketches of the sets rule out most pairs beforehand. So a group of a
+full. Sketches of the sets rule out most pairs beforehand. So a group of a
 million copies costs some million comparisons, not their square.
 """
 
@@ -35,6 +35,8 @@ SIMILAR_PERCENT = 80
 SKETCH_WORDS = 4
 #: Different nodes that a group is compared with in each round; 0 compares all that is still apart.
 HUBS = (1, 8, 0)
+#: Bytes of a key that are shuffled. Keys that agree by chance only cost a comparison.
+KEY_BYTES = 6
 
 
 class Band:
@@ -121,22 +123,42 @@ def _sketch(shingles: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(bool)).view(np.int64).tolist()
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A sketch that grows with the set: at least one bit for every shingle, a power of two."""
+    size = max(64, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles >> np.uint64(8) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _least_difference(x: pa.Scalar, y: pa.Scalar) -> int:
+    """In how many shingles two sets differ at least, by their parities."""
+    x, y = sorted((np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def described(docs: DataFrame, words_each: int) -> DataFrame:
-    """``doc_id`` with ``n_shingles``, the id ``node`` of its set (null if empty) and a sketch."""
+    """``doc_id`` with ``n_shingles``, the id ``node`` of its set (null if empty) and two sketches."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words_each)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "sketch"])
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([_parities(s) for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "node", "sketch", "parities"])
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, node long, sketch array<long>")
+        describe, "doc_id long, n_shingles long, node long, sketch array<long>, parities binary")
 
 
 def meetings(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``key`` and ``node`` wherever two or more different sets meet by one key."""
+    """Groups of different sets that meet by a key: ``group``, ``node``, every group once.
+
+    Near copies meet by hundreds of keys, most of them shared by just the same
+    sets. Such keys become one group before anything is stored.
+    """
     parts = exchange.shuffle_parts(docs.sparkSession)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,26 +168,34 @@ def meetings(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
             if keys:
                 nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
                 keys = np.concatenate(keys)
-                yield exchange.deal(keys, parts, key=keys, node=nodes)
+                short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                yield exchange.deal(keys, parts, key=short, node=nodes)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = exchange.gather(batches, key=np.uint64, node=np.int64)
-        order = np.lexsort((got["node"], got["key"]))
-        key, node = got["key"][order], got["node"][order]
+        got = exchange.gather(batches, key=np.uint8, node=np.int64)
+        key = np.zeros((len(got["node"]), 8), np.uint8)
+        key[:, :KEY_BYTES] = got["key"].reshape(-1, KEY_BYTES)
+        key = key.view("<u8").ravel()
+        order = np.lexsort((got["node"], key))
+        key, node = key[order], got["node"][order]
         if len(key) < 2:
             return
-        same = key[1:] == key[:-1]
-        new = np.concatenate([[True], ~same | (node[1:] != node[:-1])])
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
         key, node = key[new], node[new]
-        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
-        shared = same[1:] | same[:-1]
-        for at in range(0, int(shared.sum()), 100_000):
-            rows = slice(at, at + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(key[shared][rows].view(np.int64)),
-                                              pa.array(node[shared][rows])], ["key", "node"])
+        at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        size = np.diff(np.append(at, len(key)))
+        group = ta.mixed(np.add.reduceat(ta.mixed(node.view(np.uint64)), at) + size.astype(np.uint64))
+        chosen = np.zeros(len(at), bool)
+        chosen[np.unique(group, return_index=True)[1]] = True
+        chosen &= size > 1
+        group, node = np.repeat(group[chosen], size[chosen]).view(np.int64), node[np.repeat(chosen, size)]
+        for start in range(0, len(node), 100_000):
+            rows = slice(start, start + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(group[rows]), pa.array(node[rows])],
+                                             ["group", "node"])
 
     dealt = docs.select("text").mapInArrow(emit, exchange.dealt_schema("key", "node"))
-    return exchange.by_part(dealt, parts).mapInArrow(meet, "key long, node long")
+    return exchange.by_part(dealt, parts).mapInArrow(meet, "group long, node long").distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words_each: int,
@@ -199,32 +229,36 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words_each: int,
 
 
 def _hub_pairs(apart: DataFrame, hubs: int, small: DataFrame) -> DataFrame:
-    """Each node ``p`` with one node ``q`` per key, every pair once.
+    """Each node ``p`` with up to ``hubs`` nodes ``q`` of each of its groups, every pair once.
 
-    A group that shares many keys has up to ``hubs`` different nodes ``q``. Sizes
-    and sketches join the distinct pairs, so they are not shuffled for every key.
+    Sizes and sketches join the distinct pairs, so they are not shuffled for every group.
     """
-    draw = F.xxhash64("node", F.pmod("key", F.lit(hubs)), F.lit(hubs))
-    one = apart.groupBy("key").agg(F.min_by(F.struct("node", "component"), draw).alias("hub"))
-    pairs = apart.join(one, "key").where("component <> hub.component") \
-        .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    drawn = [F.xxhash64("node", F.lit(hubs), F.lit(n)) for n in range(hubs)]
+    some = apart.groupBy("group").agg(*[F.min_by(c, draw).alias(f"{c}{n}") for n, draw in enumerate(drawn)
+                                        for c in ("node", "component")])
+    some = some.select("group", F.explode(F.array_distinct(F.array(*[
+        F.struct(F.col(f"node{n}").alias("node"), F.col(f"component{n}").alias("component"))
+        for n in range(hubs)]))).alias("hub"))
+    pairs = apart.join(some, "group").where("component <> hub.component") \
+        .select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b")).distinct()
     return pairs.join(small.alias("p"), F.col("a") == F.col("p.node")) \
         .join(small.alias("q"), F.col("b") == F.col("q.node"))
 
 
 def _all_pairs(apart: DataFrame, small: DataFrame) -> DataFrame:
-    """All nodes ``p`` and ``q`` that share a key and are not connected yet."""
+    """All nodes ``p`` and ``q`` that share a group and are not connected yet."""
     apart = apart.join(small, "node")
-    return apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key"))
+    return apart.alias("p").join(apart.alias("q"), (F.col("p.group") == F.col("q.group"))
                                  & (F.col("p.component") < F.col("q.component")))
 
 
 def _still_apart(met: DataFrame, joined: DataFrame) -> DataFrame:
-    """The meetings of keys whose nodes are in several components."""
+    """The groups whose nodes are in several components; of two nodes, all is known by then."""
     now = met.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("key")
-    return now.join(several, "key")
+    several = now.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count("*").alias("nodes")) \
+        .where("low < high and nodes > 2").select("group")
+    return now.join(several, "group")
 
 
 def _may_link(percent: int) -> Column:
@@ -236,6 +270,27 @@ def _may_link(percent: int) -> Column:
         (sum(bits[1:], bits[0]) * (100 + percent) <= (small + large) * (100 - percent))
 
 
+def _closer(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose finer sketches allow the similarity too.
+
+    The short sketches say little about long texts. These do, at a fiftieth of the text's size.
+    """
+    fine = sets.groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("parities").alias("bits"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("both").to_numpy()
+            least = np.array([_least_difference(x, y) for x, y in zip(batch.column("x"), batch.column("y"))],
+                             np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(least * (100 + percent) <= both * (100 - percent)))
+
+    one = fine.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("bits").alias("x"))
+    other = fine.select(F.col("node").alias("b"), "n", F.col("bits").alias("y"))
+    sides = pairs.join(one, "a").join(other, "b")
+    return sides.select("a", "b", (F.col("m") + F.col("n")).alias("both"), "x", "y") \
+        .mapInArrow(compare, "a long, b long")
+
+
 def _links(apart: DataFrame, hubs: int, small: DataFrame, docs: DataFrame, sets: DataFrame,
            words_each: int, percent: int) -> DataFrame:
     """The links ``a``, ``b`` found in one round, stored.
@@ -248,6 +303,8 @@ def _links(apart: DataFrame, hubs: int, small: DataFrame, docs: DataFrame, sets:
         .distinct().checkpoint()
     del pairs
     exchange.release_shuffles(docs.sparkSession)
+    near = _closer(near, sets, percent).checkpoint()
+    exchange.release_shuffles(docs.sparkSession)
     return similar(near, docs, sets, words_each, percent).checkpoint()
 
 
