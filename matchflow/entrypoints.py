@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import text as tx
-from matchflow.operators import csgo, dota, history, lol, odds, offers, resolve
+from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve
 from matchflow.operators import model as M
 from matchflow.plans import capture, compare, games, training
 from matchflow.plans.games import GAMES, Tables, offer_features, with_status
@@ -578,6 +578,27 @@ def csgo_training_set(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return sinks.replace_table(out["table"], f"{root}/tables/csgo_training_set")
 
 
+def _prior_form_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_contests = read_table(spark, data_dir, "contests")
+    clean, _ = loaders.split_contests(raw_contests)
+    lines, _ = loaders.split_player_lines(read_table(spark, data_dir, "player_lines"), raw_contests)
+    return prior_form.prior_form_rows(clean, lines)
+
+
+def prior_form_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the csgo training table whose features all come from earlier days."""
+    return sinks.replace_table(_prior_form_rows(spark, data_dir).drop("day"),
+                               f"{output_root(spark, data_dir)}/tables/prior_form_training_set")
+
+
+def walk_forward_accuracy(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per year, the accuracy of a csgo model fitted on earlier years, as in real use."""
+    rows = M.labelled(_prior_form_rows(spark, data_dir), csgo.FEATURES, F.col("t1_winner")) \
+        .withColumns({"key": F.col("match_id"), "year": F.year("day")}).drop("match_id", "day", "t1_winner")
+    stored = sinks.replace_table(rows, f"{output_root(spark, data_dir)}/tables/walk_forward_rows")
+    return training.walk_forward(spark, stored, csgo.FEATURES, seed)
+
+
 def _clean_inputs(spark: SparkSession, data_dir: str, root: str, prefix: str):
     raw_contests = read_table(spark, data_dir, "contests")
     clean, bad = loaders.split_contests(raw_contests)

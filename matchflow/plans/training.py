@@ -139,3 +139,25 @@ def holdout_scores(train: DataFrame, test: DataFrame, features: list[str], seed:
     fitted = M.fit_spread(pipeline, train, ["match_id", "cold"])
     return M.score(fitted, test, ["match_id", "cold", "label"]).select(
         "match_id", "cold", "label", "p_win", "prediction")
+
+
+def walk_forward(spark: SparkSession, rows: DataFrame, features: list[str], seed: int) -> DataFrame:
+    """For every year but the first, how well a model of all earlier years predicts it.
+
+    ``rows`` have ``key``, ``year``, ``label`` (0.0 or 1.0) and the features, and are
+    read once per year, so they should be stored. One row of counts and metrics a
+    year reaches the driver.
+    """
+    years = [r["year"] for r in rows.select("year").distinct().orderBy("year").collect()]
+    found = []
+    for year in years[1:]:
+        earlier, own = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
+        # A model that never saw a won match knows one class only and gives no probability of it.
+        scored = M.score(fit_preset(earlier, features, seed), own, ["label"]) \
+            .withColumn("p_win", F.coalesce("p_win", F.lit(0.0)))
+        won = F.avg("label")
+        share = scored.agg(F.greatest(won, 1 - won)).first()[0]
+        m = M.probability_metrics(scored, "p_win", "label").first()
+        found.append((year, earlier.count(), m["n"], share, m["acc"], m["brier"], m["mean_to_rand"]))
+    return spark.createDataFrame(found, "year int, n_train long, n_test long, majority_share double, "
+                                        "acc double, brier double, mean_to_rand double")
