@@ -291,6 +291,31 @@ def matchup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
                                    lol.SHARED, lol.MAIN_ONLY)
 
 
+def offer_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the offers whose names, pairs and odds lead to a score, to watch the name resolvers."""
+    inp = Inputs(spark, data_dir)
+    snapshots = inp.distinct("offer_snapshots")
+    csgo_names = resolve.resolve_clean_name(_names(inp, "csgo"), inp.squads, _aliases(inp))
+    asked = snapshots.where(F.col("game") == "csgo").select("team1", "team2").distinct()
+    chosen = resolve.pair_candidates(asked.withColumn("offer_id", F.struct("team1", "team2")), csgo_names,
+                                     _csgo_parts(inp)["profiles"]).where("chosen")
+    dota_known = _dota_parts(inp)["profile"].select("team_id", F.lit(True).alias("known")).distinct()
+    lol_known = lol.team_profile_mean(inp.distinct("lol_averaged")).select(
+        F.col("name").alias("stored"), F.lit(True).alias("known"))
+    found, known = F.col("team_id").isNotNull().alias("found"), F.coalesce("known", F.lit(False)).alias("known")
+    names = csgo_names.select(F.lit("csgo").alias("game"), "name", (F.size("team_ids") > 0).alias("found"),
+                              F.lit(False).alias("known")).union(
+        resolve.resolve_word_key_fallback(_names(inp, "dota"), inp.squads).join(dota_known, "team_id", "left")
+        .select(F.lit("dota"), "name", found, known)).union(
+        resolve.resolve_substring(_names(inp, "lol"), inp.squads)
+        .withColumn("stored", tx.normalize_name("team_name")).join(lol_known, "stored", "left")
+        .select(F.lit("lol"), "name", found, known))
+    offers = snapshots.select("game", "bookmaker", "team1", "team2",
+                              odds.odds_usable(tx.parse_decimal("team_1_rate")).alias("usable"))
+    return resolve.resolution_summary(offers, names, chosen.select(
+        F.lit("csgo").alias("game"), "offer_id.team1", "offer_id.team2"))
+
+
 # ---------------------------------------------------------------- odds
 
 def clean_offer_odds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,3 +162,31 @@ def matchup_by_name(offers: DataFrame, resolved: DataFrame, profiles: DataFrame,
              .join(r.select(F.col("name").alias("team2"), F.col("resolved_name").alias("c_name")), "team2", "left"))
     return (sides.join(own, "name", "left").join(comp, "c_name", "left")
             .select("offer_id", "name", "c_name", *shared, *main_only, *["c_" + c for c in shared]))
+
+
+def resolution_summary(offers: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per game and bookmaker, how far its offers get on their way to a score.
+
+    ``offers`` have ``game``, ``bookmaker``, ``team1``, ``team2`` and ``usable``
+    (odds that can be scored). ``names`` tell for each ``game`` and ``name``
+    whether it is ``found`` and has data of its own (``known``). ``pairs`` are
+    further ``game``, ``team1``, ``team2`` with data. Each count includes only
+    offers of the one before it.
+    """
+    each = offers.groupBy("game", "bookmaker", "team1", "team2").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("usable").alias("n_usable"))
+    for side in ("1", "2"):
+        each = each.join(names.select("game", F.col("name").alias("team" + side),
+                                      F.col("found").alias("found" + side),
+                                      F.col("known").alias("known" + side)), ["game", "team" + side], "left")
+    each = each.join(pairs.select("game", "team1", "team2", F.lit(True).alias("listed")),
+                     ["game", "team1", "team2"], "left")
+    found = F.col("found1") & F.col("found2")
+    data = found & (F.coalesce("listed", F.lit(False)) | (F.col("known1") & F.col("known2")))
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(F.lit(0)))
+
+    return each.groupBy("game", "bookmaker").agg(
+        F.sum("n").alias("n_offers"), total("n", found).alias("n_teams_found"),
+        total("n", data).alias("n_with_data"), total("n_usable", data).alias("n_scoreable"))
