@@ -124,6 +124,13 @@ def test_unigram_scores_are_exact(spark, docs, nothing):
     assert language_model.scored(nothing.withColumn("train", nothing.score > 0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_much_of_the_model_fits(docs):
+    rows = docs.withColumn("train", docs.doc_id % 5 != 1)
+    whole, pieces = ({r["doc_id"]: r["score"] for r in language_model.scored(rows, filter_bytes=size).collect()}
+                     for size in (1 << 20, 1 << 10))
+    assert pieces == pytest.approx(whole, rel=0.03)
+
+
 def test_benchmark_passages_are_found_and_removed(spark, docs):
     passage = "zero One two, three four five six seven eight nine TEN eleven"
     bench = spark.createDataFrame([("b1", passage), ("b2", "short Item"), ("b3", None), ("b4", "--")],
