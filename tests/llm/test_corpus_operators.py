@@ -131,6 +131,16 @@ def test_scores_do_not_depend_on_how_much_of_the_model_fits(docs):
     assert pieces == pytest.approx(whole, rel=0.03)
 
 
+def test_words_seen_once_in_other_texts_count(spark):
+    common = [(i, "some words that all texts share", True) for i in range(200)]
+    texts = [(900, "rare pairing seen once", True), (901, "rare pairing seen once", False),
+             (902, "none of this occurs", False), (903, "wholly unheard of things", True)]
+    rows = spark.createDataFrame(common + texts, "doc_id long, text string, train boolean")
+    score = {r["doc_id"]: r["score"] for r in language_model.scored(rows).collect()}
+    assert score[901] > score[902] + 1
+    assert score[900] == pytest.approx(score[903], abs=0.5)
+
+
 def test_benchmark_passages_are_found_and_removed(spark, docs):
     passage = "zero One two, three four five six seven eight nine TEN eleven"
     bench = spark.createDataFrame([("b1", passage), ("b2", "short Item"), ("b3", None), ("b4", "--")],
