@@ -220,6 +220,18 @@ def test_targets_follow_weights_up_to_the_limit(spark, docs, nothing):
     assert mixing.share_of_mix(nothing).count() == 0
 
 
+def test_mix_holds_whole_documents_of_small_sources(spark):
+    rows = [(i, "ab"[i % 2], " ".join(f"d{i}w{k}" for k in range(20 + i % 7))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    texts, cut = {i: t for i, _, t in rows}, collections.Counter()
+    for r in mixing.mixed_documents(docs, weights=(1.0, 2.0)).collect():
+        assert r["text"].strip() in texts[r["doc_id"]]
+        cut[r["source"]] += r["text"] != texts[r["doc_id"]]
+    assert max(cut.values()) <= 1
+    for r in mixing.share_of_mix(docs, weights=(1.0, 2.0)).groupBy("source", "target").sum("taken").collect():
+        assert abs(r["sum(taken)"] - r["target"]) <= 1
+
+
 def test_classifier_tells_held_out_junk(spark, docs):
     draw = random.Random(2)
     words = ["some", "plain", "words", "of", "text", "that", "reads", "well", "and", "on"]
