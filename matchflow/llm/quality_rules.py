@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = r"[#*$%&|<>]"
+CODE = r"[(){}\[\];=_+/\\]"
+NGRAM_CHARS = 3
 #: Counters that n-grams are hashed to; bounds the model that every task holds.
 BUCKETS = 1 << 14
 #: Documents whose mean log ratio per n-gram is lower are rejected.
@@ -83,8 +85,8 @@ RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
 def _ngrams(text: Column) -> Column:
-    """Character n-grams across word gaps: up to three characters before and one behind."""
-    return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]{{1,3}}[{SPACE}]+[^{SPACE}]"), F.lit(0))
+    """All character n-grams of the text, one from every position: they overlap."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{NGRAM_CHARS}}}))"), F.lit(1))
 
 
 def _bucket(gram: Column) -> Column:
@@ -95,6 +97,7 @@ def _trusted(text: Column) -> Column:
     """Whether a text looks like plain running text: the target of the model."""
     return ((F.length(text) >= 5 * MIN_WORDS)
             & (F.regexp_count(text, F.lit(SYMBOLS)) * 100 <= F.length(text))
+            & (F.regexp_count(text, F.lit(CODE)) * 20 <= F.length(text))
             & (F.regexp_count(text, F.lit(r"\p{Lu}")) * 6 <= F.length(text)))
 
 

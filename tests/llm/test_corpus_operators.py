@@ -170,6 +170,19 @@ def test_quality_counts(docs, nothing):
     assert quality_rules.judged(nothing).count() == 0
 
 
+def test_unbroken_junk_weighs_in_the_verdict(spark):
+    draw = random.Random(5)
+    words = "the of and some plain words that people read in a text about their day with others".split()
+    plain = [" ".join(draw.choices(words, k=120)) for _ in range(300)]
+    # Made up for the test: random characters that look like encoded data.
+    junk = "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=20000))
+    code = "".join(f"function(a,b){{return(a.x{i}(b))}};" for i in range(900))
+    texts = list(enumerate([*plain, f"{plain[0]} {junk}", f"{plain[1]} {code}"]))
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judged(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect() if not r["base_failed"]}
+    assert not kept.pop(300) and not kept.pop(301) and len(kept) > 100 and all(kept.values())
+
+
 def test_repeats_of_many_different_windows(spark):
     words = [f"w{i}" for i in range(60)]
     row = spark.createDataFrame([(words + words + ["end"],)], "words array<string>")
