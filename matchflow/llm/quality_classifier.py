@@ -1,8 +1,8 @@
 """Quality scores by similarity-weighted votes of labelled neighbours.
 
-Texts are described by how their characters are put together (letter case,
-digits, symbols, white space, repeated words), not by what they say, so one
-model serves all languages. A truncated singular value decomposition of a
+Texts are described by their words, weighted by how few texts use them, and by how
+their characters are put together (letter case, digits, symbols, white space,
+repeated words). A truncated singular value decomposition of a
 bounded labelled sample gives the latent space. Every task holds the sample's
 vectors and compares each document with all of them, one block at a time.
 """
@@ -23,6 +23,8 @@ MAX_LABELLED = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 25
 SHAPES = 1 << 10
+#: Columns that words are hashed to.
+WORDS = 1 << 12
 LENGTHS = 24
 BLOCK = 512
 
@@ -34,7 +36,7 @@ _SHAPE[[0x09, 0x0B, 0x0C, 0x0D]] = ord(" ")
 
 
 def features(column: pa.Array) -> np.ndarray:
-    """One row per text: frequencies of 4-character shapes, of repeated words, and its length.
+    """One row per text: frequencies of words, 4-character shapes and repeated words, and its length.
 
     Frequencies enter by their square root, so a text that is junk in part keeps
     a clear mark of it. An empty text has its length only.
@@ -60,21 +62,36 @@ def features(column: pa.Array) -> np.ndarray:
     counts[:, SHAPES] = repeated / np.maximum(np.diff(first), 1)
     length = np.zeros((rows, LENGTHS), np.float32)
     length[np.arange(rows), np.minimum(np.log2(np.diff(first) + 1).astype(int), LENGTHS - 1)] = 0.01
-    return np.sqrt(np.hstack([counts, length]))
+    said = np.repeat(np.arange(rows), np.diff(first)) * WORDS + (words % np.uint64(WORDS)).astype(np.int64)
+    used = np.bincount(said, minlength=rows * WORDS).reshape(rows, WORDS).astype(np.float32)
+    used /= np.maximum(np.diff(first), 1)[:, None]
+    return np.sqrt(np.hstack([used, counts, length]))
+
+
+def _main_axes(rows: np.ndarray, dimensions: int) -> np.ndarray:
+    """The first right singular vectors of ``rows`` as columns, by iteration on a seeded subspace."""
+    width = min(2 * dimensions, *rows.shape)
+    axes = np.random.default_rng(0).standard_normal((rows.shape[1], width)).astype(np.float32)
+    for _ in range(8):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turned = np.linalg.svd(rows @ axes, full_matrices=False)
+    return (axes @ turned.T)[:, :dimensions]
 
 
 class Neighbours:
     """Unit vectors of the labelled sample in the latent space, with their labels."""
 
     def __init__(self, sample: np.ndarray, labels: np.ndarray, dimensions: int, nearest: int):
-        self.centre = sample.mean(axis=0)
-        _, _, axes = np.linalg.svd(sample - self.centre, full_matrices=False)
-        self.axes = axes[:dimensions].T.astype(np.float32)
+        rarity = np.log((len(sample) + 1) / ((sample[:, :WORDS] > 0).sum(axis=0) + 1)) + 1
+        self.weight = np.ones(sample.shape[1], np.float32)
+        self.weight[:WORDS] = rarity / (np.log(len(sample) + 1) + 1)
+        self.centre = (sample * self.weight).mean(axis=0)
+        self.axes = _main_axes(sample * self.weight - self.centre, dimensions)
         self.vectors = self._project(sample)
         self.labels, self.nearest = labels.astype(np.float32), min(nearest, len(labels))
 
     def _project(self, rows: np.ndarray) -> np.ndarray:
-        latent = (rows - self.centre) @ self.axes
+        latent = (rows * self.weight - self.centre) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
@@ -113,7 +130,9 @@ def scored(docs: DataFrame, model: Neighbours, text: str = "text") -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, text):
-            yield ta.with_columns(batch, score=pa.array(model.scores(features(batch.column(text)))))
+            blocks = [model.scores(features(batch.column(text).slice(start, BLOCK)))
+                      for start in range(0, len(batch), BLOCK)]
+            yield ta.with_columns(batch, score=pa.array(np.concatenate(blocks or [np.zeros(0)])))
 
     shaped = docs.withColumn("score", F.lit(0.0))
     return shaped.mapInArrow(score, shaped.schema)

@@ -259,3 +259,13 @@ def test_classifier_tells_held_out_junk(spark, docs):
         spark.createDataFrame(rows[100:], "text string, label double"), model).collect()
     assert all((r["score"] >= 0.5) == (r["label"] == 1) for r in scores)
     assert all(0 <= r["score"] <= 1 for r in quality_classifier.scored(docs, model).collect())
+
+
+def test_classifier_tells_texts_by_their_words(spark):
+    draw = random.Random(4)
+    # Made up for the test: both kinds have words of five lower-case letters.
+    kinds = (["cheap", "pills", "order", "today", "prize", "bonus"], ["plain", "words", "reads", "quite", "clear", "thing"])
+    rows = [(" ".join(draw.choices(kinds[i % 2], k=60)), float(i % 2)) for i in range(200)]
+    model = quality_classifier.fit(spark.createDataFrame(rows[:100], "text string, label double"))
+    scores = quality_classifier.scored(spark.createDataFrame(rows[100:], "text string, label double"), model)
+    assert all((r["score"] >= 0.5) == (r["label"] == 1) for r in scores.collect())
