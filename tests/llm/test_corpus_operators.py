@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from matchflow.llm import (chat_trees, decontaminate, factor_dedup, language_model, mixing,
                            near_duplicates, quality_classifier, quality_rules, suffix_dedup,
                            token_counts)
@@ -245,6 +246,14 @@ def test_mix_holds_whole_documents_of_small_sources(spark):
         assert abs(r["sum(taken)"] - r["target"]) <= 1
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    one, other = (" ".join(f"{w}{k}" for k in range(60)) for w in ("red", "blue"))
+    rows = [(1, one), (1, other), (2, one), (3, other), (3, other), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, one), (1, other), (1, one)]
+
+
 def test_classifier_tells_held_out_junk(spark, docs):
     draw = random.Random(2)
     words = ["some", "plain", "words", "of", "text", "that", "reads", "well", "and", "on"]
