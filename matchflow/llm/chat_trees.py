@@ -106,18 +106,22 @@ def chat_trees(turns: DataFrame, trained_role: str = "assistant", tree_chars: in
     with that turn's ancestors.
 
     Null roles and texts are empty. Rows with the same ``turn`` are all kept, in
-    order of role and text; a null ``turn`` comes first, and rows without
-    ``conv_id`` form one conversation. No rows give no trees.
+    order of role and text; a null ``turn`` comes first, and each row without
+    ``conv_id`` is a conversation of its own. No rows give no trees.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
-    whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")) \
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    said = turns.select(F.col("conv_id").cast("long").alias("conv_id"), turn.alias("said"))
+    named = said.where("conv_id is not null").groupBy("conv_id") \
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"), F.lit(0).cast("long").alias("place"))
+    # Without an id, equal turns are told apart by their place, so that they too spread over tasks.
+    whole = named.union(said.where("conv_id is null").select(
+        "conv_id", F.array("said"), F.monotonically_increasing_id()))
     # Eight bytes for each turn: equal openings are equal prefixes of the sort key.
     key = F.array_join(F.transform("turns", lambda t: F.lpad(F.hex(F.xxhash64(t["role"], t["text"])),
                                                              16, "0")), "")
-    ordered = whole.withColumn("opening", key).repartitionByRange("opening", "conv_id") \
-        .sortWithinPartitions("opening", "conv_id")
+    ordered = whole.withColumn("opening", key).repartitionByRange("opening", "conv_id", "place") \
+        .sortWithinPartitions("opening", "conv_id", "place")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = Tree()

@@ -200,6 +200,13 @@ def test_token_counts_are_the_best_segmentation(docs):
         assert r["n_tokens"] == sum(token_counts.segment(("▁" + w).encode(), pieces, longest) for w in words)
 
 
+def test_turns_without_conversation_stand_alone(spark):
+    turns = spark.createDataFrame([(None, 0, "user", t) for t in ("a", "b", "b")] + [(1, 0, "user", "a")],
+                                  "conv_id long, turn long, role string, text string")
+    found = chat_trees.conversation_digests(chat_trees.chat_trees(turns)).collect()
+    assert sorted((r["conv_id"] or 0, r["n_turns"]) for r in found) == [(0, 1), (0, 1), (0, 1), (1, 1)]
+
+
 def test_conversations_read_back_from_shared_trees(spark):
     said = [(c, n, ("user", "assistant")[n % 2], f"turn {n} <s> <\\/s>[INST]{'' if n < 3 else c}")
             for c in range(40) for n in range(5)]
