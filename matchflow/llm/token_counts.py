@@ -24,19 +24,27 @@ from matchflow.llm import textarrays as ta
 SPACE_MARK = "▁".encode()
 #: Longer words are segmented one by one: they share no prefix worth a level of the trie.
 TRIE_BYTES = 200
+#: How far below the rarest piece sentencepiece scores what no piece covers.
+UNKNOWN_PENALTY = 10.0
 
 
 def load_pieces(path: str) -> dict[bytes, float]:
     """Pieces of a sentencepiece model with their log probabilities.
 
-    A model of merge ranks gives no probabilities, so pieces follow Zipf's law
-    by rank. Single bytes absent from the vocabulary rank behind all others.
+    A model of merge ranks (whole numbers) gives no probabilities, so pieces
+    follow Zipf's law by rank, and counts can differ from that tokenizer's own.
+    Single bytes absent from the vocabulary rank behind all others.
     """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    ranked = [model.id_to_piece(i).encode() for i in range(model.vocab_size())
-              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    ids = [i for i in range(model.vocab_size())
+           if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    ranked = [model.id_to_piece(i).encode() for i in ids]
+    stored = [model.get_score(i) for i in ids]
+    if any(score != int(score) for score in stored):
+        absent = dict.fromkeys((bytes([b]) for b in range(256)), min(stored) - UNKNOWN_PENALTY)
+        return absent | dict(zip(ranked, stored))
     total = np.log(np.sum(1 / np.arange(1, len(ranked) + 257)))
     scores = {piece: float(-np.log(rank + 1) - total) for rank, piece in enumerate(ranked)}
     for byte in range(256):

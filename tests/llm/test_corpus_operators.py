@@ -200,6 +200,17 @@ def test_token_counts_are_the_best_segmentation(docs):
         assert r["n_tokens"] == sum(token_counts.segment(("▁" + w).encode(), pieces, longest) for w in words)
 
 
+def test_stored_probabilities_of_a_unigram_model_are_used(tmp_path):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter([t for _, t in corpus() if t and "\0" not in t]), model_prefix=str(tmp_path / "m"),
+        vocab_size=60, model_type="unigram", hard_vocab_limit=False, minloglevel=2)
+    model = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "m.model"))
+    pieces = token_counts.load_pieces(str(tmp_path / "m.model"))
+    for i in range(3, model.vocab_size()):
+        assert pieces[model.id_to_piece(i).encode()] == model.get_score(i)
+
+
 def test_turns_without_conversation_stand_alone(spark):
     turns = spark.createDataFrame([(None, 0, "user", t) for t in ("a", "b", "b")] + [(1, 0, "user", "a")],
                                   "conv_id long, turn long, role string, text string")
