@@ -479,6 +479,16 @@ def random_search(spark: SparkSession, data_dir: str, game: str = "csgo",
     return training.search(spark, _tables(spark, data_dir), root, game, seed)
 
 
+def search_by_game(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All tried settings of the three games, to compare what suits each."""
+    return training.search_by_game(spark, _tables(spark, data_dir), output_root(spark, data_dir), seed)
+
+
+def saved_model_metrics(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Holdout metrics of the model that is saved now for each game."""
+    return training.saved_model_metrics(spark, _tables(spark, data_dir), output_root(spark, data_dir), seed)
+
+
 def refit_on_all(spark: SparkSession, data_dir: str, game: str = "csgo",
                  seed: int = DEFAULT_SEED) -> DataFrame:
     root = output_root(spark, data_dir)

@@ -1,7 +1,7 @@
-"""Model metrics, training, search, scoring and persistence on Spark MLlib.
+"""Model metrics, training, settings search and scoring on Spark MLlib.
 
-Fits are distributed MLlib jobs over cached training tables; only fitted
-models and one metrics row per run or setting reach the driver.
+Fits are distributed MLlib jobs over training tables. Fitted models stay in the
+JVM; only one row of metrics per run or fit reaches Python.
 
 Every forest is fitted with a bounded split-statistics buffer
 (``maxMemoryInMB``): a task never holds more than that for one group of tree
@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +27,18 @@ from pyspark.sql import types as T
 from matchflow.functions.numbers import bucket
 
 FEATURES_VECTOR = "features_vector"
-STATS_MEMORY_MB = 32
-# Session setting: how many settings of a search are fitted at the same time.
-# By default one for every two cores of the cluster.
+STATS_MEMORY_MB = 8
+# Session setting: how many forests of a search are fitted at the same time.
+# By default as many as keep all cores busy.
 PARALLEL_FITS_KEY = "spark.matchflow.parallelFits"
 
+# A small training table is spread over a few tasks, a large one gets a task per so many rows.
+ROWS_PER_TASK, SMALL_TASKS, SMALL_TASK_ROWS = 200_000, 8, 2_000
+
 # The quick preset: 400 trees, square-root share of features per split, no
-# bootstrap, at least 2 rows per leaf; depth is bounded (MLlib allows at most 30).
+# bootstrap, at least 2 rows per leaf. MLlib's trees need a depth limit (30 at
+# most); eight levels keep about the leaves that the other limits allow, and
+# ``forest`` takes another ``maxDepth``.
 FOREST_PRESET = {"numTrees": 400, "featureSubsetStrategy": "sqrt", "bootstrap": False,
                  "minInstancesPerNode": 2, "maxDepth": 8}
 
@@ -61,32 +66,52 @@ def labelled(rows: DataFrame, features: list[str], label: Column) -> DataFrame:
                     label.cast("double").alias("label")))
 
 
+class FittedModel:
+    """A fitted pipeline that stays in the JVM.
+
+    PySpark's own model classes make a Python object for each tree, which for a
+    thousand trees takes longer than the fit.
+    """
+
+    def __init__(self, java_model):
+        self._java = java_model
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return DataFrame(self._java.transform(rows._jdf), rows.sparkSession)
+
+    def save(self, path: str) -> None:
+        self._java.write().save(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> FittedModel:
+        return FittedModel(spark._jvm.org.apache.spark.ml.PipelineModel.load(path))
+
+
 def spread(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Training rows hash-partitioned on ``key`` over as many partitions as
-    the session has cores, in a fixed order within each partition.
-
-    MLlib fits every tree level with one task per input partition, so a small
-    training table that adaptive execution coalesced into a couple of
-    partitions would leave most cores idle for the whole fit; a large one
-    keeps about the partitions it had. The hash partitioning and the sort fix
-    which rows a task sees and in what order, so a seeded fit is reproducible.
+    """Training rows hash-partitioned on ``key``, in a fixed order within each partition.
+
+    MLlib fits every tree level with one task per partition. Their number follows
+    from the rows alone, so a seeded fit gives the same model on any cluster.
     """
-    n = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n, *[F.col(k) for k in key]).sortWithinPartitions(*rows.columns)
+    n = rows.count()
+    tasks = max(min(SMALL_TASKS, -(-n // SMALL_TASK_ROWS)), -(-n // ROWS_PER_TASK), 1)
+    return rows.repartition(tasks, *[F.col(k) for k in key]).sortWithinPartitions(*rows.columns)
 
 
-def fit_spread(pipeline: Pipeline, rows: DataFrame, key: list[str]) -> PipelineModel:
-    """Fit ``pipeline`` on ``rows`` spread over the cores (see :func:`spread`).
+def fit(pipeline: Pipeline, rows: DataFrame, key: list[str]) -> FittedModel:
+    """Fit ``pipeline`` on ``rows`` spread over tasks (see :func:`spread`).
 
     A tree fit reads its input several times (row count, split candidates,
-    then its own cached copy), so the spread rows are cached for the length
-    of the fit instead of recomputing the feature plan behind them each time.
+    then its own cached copy), so the rows are cached for the length of the
+    fit instead of recomputing the feature plan behind them each time.
     """
-    spread_rows = spread(rows, key).cache()
+    kept = rows.cache()
+    spread_rows = spread(kept, key).cache()
     try:
-        return pipeline.fit(spread_rows)
+        return FittedModel(pipeline._to_java().fit(spread_rows._jdf))
     finally:
         spread_rows.unpersist()
+        kept.unpersist()
 
 
 def forest(features: list[str], seed: int, **params) -> Pipeline:
@@ -102,7 +127,7 @@ def boosted(features: list[str], seed: int, max_iter: int = 30, max_depth: int =
     return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=FEATURES_VECTOR), gbt])
 
 
-def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+def score(model: FittedModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus p_win (probability of label 1.0), p_lose and the
     prediction 1.0 exactly when p_win > 0.5."""
     out = model.transform(rows)
@@ -155,51 +180,77 @@ SEARCH_SCHEMA = T.StructType([T.StructField("setting_id", T.IntegerType()),
                               T.StructField("best", T.BooleanType())])
 
 
-def random_search(spark: SparkSession, rows: DataFrame, features: list[str], fold_col: str,
-                  runs: int, seed: int, parallelism: int | None = None) -> DataFrame:
-    """Three-fold cross-validated accuracy of ``runs`` drawn settings.
+FIT_SCHEMA = "setting_id int, fold int, accuracy double"
 
-    ``rows`` need ``label``, the features and an integer fold column; folds
-    are given by the caller (by match or pair), so no key spans two folds.
-    One fit keeps only as many tasks busy as the training table has
-    partitions, so settings are fitted side by side, as many as
+
+def _accuracies(rows: DataFrame, test: DataFrame, seed: int, settings: dict[int, dict]) -> dict[int, float]:
+    """Accuracy on ``test`` of each of ``settings``, which differ in their number of trees only.
+
+    One forest of the most trees serves all: its first trees are a forest of fewer.
+    """
+    most = max(settings.values(), key=lambda s: s["numTrees"])
+    estimator = RandomForestClassifier(featuresCol=FEATURES_VECTOR, labelCol="label", seed=seed,
+                                       maxMemoryInMB=STATS_MEMORY_MB, **most)
+    whole = estimator._to_java().fit(rows._jdf)
+    context, found = rows.sparkSession.sparkContext, {}
+    ml = context._jvm.org.apache.spark.ml.classification
+    for i, s in settings.items():
+        trees = context._gateway.new_array(ml.DecisionTreeClassificationModel, s["numTrees"])
+        context._jvm.java.lang.System.arraycopy(whole.trees(), 0, trees, 0, s["numTrees"])
+        first = ml.RandomForestClassificationModel(
+            f"{whole.uid()}_{s['numTrees']}", trees, whole.numFeatures(), whole.numClasses()) \
+            .setFeaturesCol(FEATURES_VECTOR)
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        found[i] = FittedModel(first).transform(test).agg(right).first()[0]
+    return found
+
+
+def random_search(rows: DataFrame, features: list[str], fold_col: str, runs: int, seed: int,
+                  remembered: Callable[[str, Callable[[], DataFrame]], DataFrame],
+                  folds: int = 3, parallelism: int | None = None) -> DataFrame:
+    """Cross-validated accuracy of ``runs`` drawn settings on ``rows``.
+
+    ``rows`` need ``label``, the features and an integer fold column below
+    ``folds``; the caller gives folds by match or pair, so no key spans two.
+    Settings that differ only in their number of trees share one fit per fold.
+    ``remembered(name, make)`` returns the stored table of that name and makes
+    and stores it first if it is missing, so a search that was stopped
+    goes on with the fits it lacks. Forests are fitted side by side, as many as
     ``parallelism`` or the session setting ``PARALLEL_FITS_KEY`` says.
     """
-    if parallelism is None:
-        half = max(2, spark.sparkContext.defaultParallelism // 2)
-        parallelism = int(spark.conf.get(PARALLEL_FITS_KEY, str(half)))
+    spark = rows.sparkSession
     settings = draw_settings(len(features), runs, seed)
-    pipeline = forest(features, seed)
-    rf = pipeline.getStages()[1]
-    maps = [{getattr(rf, k): v for k, v in s.items()} for s in settings]
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        foldCol=fold_col, parallelism=parallelism, seed=seed)
-    result = cv.fit(rows)
-    metrics = list(result.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    data = [(i, params_json(s), float(m), i == best) for i, (s, m) in enumerate(zip(settings, metrics))]
-    return spark.createDataFrame(data, SEARCH_SCHEMA)
-
-
-class ModelExists(FileExistsError):
-    """A saved model would be replaced without consent."""
-
-
-def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
-    from matchflow.sources.sinks import exists
-    if exists(model_session(), path) and not overwrite:
-        raise ModelExists(f"a model is already saved at {path}; pass overwrite=True to replace it")
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-    return path
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def model_session() -> SparkSession:
-    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    alike: dict[str, dict[int, dict]] = {}
+    for i, s in enumerate(settings):
+        alike.setdefault(params_json(s | {"numTrees": 0}), {})[i] = s
+    vectors = spread(VectorAssembler(inputCols=features, outputCol=FEATURES_VECTOR).transform(rows)
+                     .select(FEATURES_VECTOR, "label", F.col(fold_col).alias("fold")), ["fold", FEATURES_VECTOR])
+    # Rows of one partition keep one core busy, so small tables leave room for more fits at once.
+    tasks = vectors.rdd.getNumPartitions()
+    if parallelism is None:
+        parallelism = int(spark.conf.get(PARALLEL_FITS_KEY, str(
+            max(2, spark.sparkContext.defaultParallelism // tasks))))
+    vectors = vectors.cache()
+
+    def fitted(group: dict[int, dict], fold: int) -> list[tuple[int, int, float]]:
+        def make() -> DataFrame:
+            found = _accuracies(vectors.where(F.col("fold") != fold), vectors.where(F.col("fold") == fold),
+                                seed, group)
+            return spark.createDataFrame([(i, fold, a) for i, a in found.items()], FIT_SCHEMA).coalesce(1)
+        name = "-".join(map(str, [fold, *group]))
+        return [tuple(r) for r in remembered(name, make).collect()]
+
+    # The largest forests start first, so that no long fit is left for the end.
+    work = sorted(((g, k) for g in alike.values() for k in range(folds)),
+                  key=lambda w: -max(s["numTrees"] * s["maxDepth"] for s in w[0].values()))
+    try:
+        with ThreadPoolExecutor(parallelism) as pool:
+            done = [row for rows_ in pool.map(lambda w: fitted(*w), work) for row in rows_]
+    finally:
+        vectors.unpersist()
+    # A fold without rows has no accuracy and doesn't count.
+    by_setting = [[a for i, _, a in done if i == k and a is not None] for k in range(len(settings))]
+    means = [sum(sorted(a)) / len(a) for a in by_setting]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    return spark.createDataFrame([(i, params_json(s), means[i], i == best)
+                                  for i, s in enumerate(settings)], SEARCH_SCHEMA)

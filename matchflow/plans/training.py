@@ -12,16 +12,15 @@ and a new search.
 from __future__ import annotations
 
 import json
-import uuid
+from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchflow.operators import model as M
-from matchflow.plans.games import SPECS, Tables, training_rows
-from matchflow.sources import sinks
+from matchflow.plans.games import GAMES, SPECS, Tables, training_rows
+from matchflow.sources import models, sinks
 
 SEARCH_RUNS = {"csgo": 50, "dota": 50, "lol": 30}
 
@@ -41,43 +40,51 @@ def model_path(root: str, game: str) -> str:
 def training_table(spark: SparkSession, t: Tables, root: str, game: str, seed: int) -> DataFrame:
     """The game's labelled rows with split and fold columns, written once per input."""
     path = f"{root}/training/{game}-seed{seed}-{_input_state(t, game)}"
-    if not sinks.complete(spark, path):
-        rows = training_rows(game, t, seed)
-        rows = rows.select("*", M.split_column(F.col("key"), seed).alias("split"),
-                           M.fold_column(F.col("key"), seed).alias("fold"))
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.remembered(spark, path, lambda: training_rows(game, t, seed).select(
+        "*", M.split_column(F.col("key"), seed).alias("split"),
+        M.fold_column(F.col("key"), seed).alias("fold")))
 
 
-def fit_preset(rows: DataFrame, features: list[str], seed: int) -> PipelineModel:
-    return M.fit_spread(M.forest(features, seed), rows, ["key"])
+def fit_preset(rows: DataFrame, features: list[str], seed: int) -> M.FittedModel:
+    return M.fit(M.forest(features, seed), rows, ["key"])
 
 
-def ensure_model(spark: SparkSession, t: Tables, root: str, game: str, seed: int) -> PipelineModel:
+def ensure_model(spark: SparkSession, t: Tables, root: str, game: str, seed: int) -> M.FittedModel:
     """The saved model of ``game``; a preset forest on all rows is fitted and
     saved first when none exists."""
     path = model_path(root, game)
-    if not sinks.exists(spark, path):
+    if not models.current(spark, path):
         rows = training_table(spark, t, root, game, seed)
-        # Another job may save its model meanwhile; whichever is complete first stays.
-        written = M.save_model(fit_preset(rows, SPECS[game].features, seed), f"{path}-{uuid.uuid4().hex}")
-        sinks.publish(spark, written, path)
-    return M.load_model(path)
+        try:
+            models.save_model(spark, fit_preset(rows, SPECS[game].features, seed), path, fitted_on=rows)
+        except models.ModelExists:
+            pass  # Another job saved its model meanwhile; the first stays.
+    return models.load_model(spark, path)
 
 
 def search(spark: SparkSession, t: Tables, root: str, game: str, seed: int,
            runs: int | None = None) -> DataFrame:
-    """Cross-validated settings of the game's search over its 'train' rows."""
+    """Cross-validated settings of the game's search over its 'train' rows.
+
+    Every fit is stored when it ends, so a stopped search continues.
+    """
     runs = runs or SEARCH_RUNS[game]
     path = f"{root}/search/{game}-seed{seed}-runs{runs}-{_input_state(t, game)}"
-    if not sinks.complete(spark, path):
+
+    def run() -> DataFrame:
         rows = training_table(spark, t, root, game, seed).where(F.col("split") == "train")
-        # Not spread over the cores: the search keeps them busy with settings
-        # fitted side by side, and every extra partition would add a full
-        # copy of the split statistics to each tree level's shuffle.
-        result = M.random_search(spark, rows, SPECS[game].features, "fold", runs, seed)
-        result.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        return M.random_search(rows, SPECS[game].features, "fold", runs, seed,
+                               lambda name, make: sinks.remembered(spark, f"{path}-fits/{name}", make))
+    return sinks.remembered(spark, path, run)
+
+
+def search_by_game(spark: SparkSession, t: Tables, root: str, seed: int,
+                   runs: dict[str, int] | None = None) -> DataFrame:
+    """The searches of all games in one table, with the game's name first."""
+    runs = runs or SEARCH_RUNS
+    found = [search(spark, t, root, game, seed, n).select(F.lit(game).alias("game"), "*")
+             for game, n in runs.items()]
+    return reduce(DataFrame.unionByName, found)
 
 
 def best_params(search_rows: DataFrame) -> dict:
@@ -90,8 +97,8 @@ def refit_on_all(spark: SparkSession, t: Tables, root: str, game: str, seed: int
     """Refit the best setting on train and test rows together and save it."""
     params = best_params(search(spark, t, root, game, seed))
     rows = training_table(spark, t, root, game, seed)
-    fitted = M.fit_spread(M.forest(SPECS[game].features, seed, **params), rows, ["key"])
-    M.save_model(fitted, model_path(root, game), overwrite=overwrite)
+    fitted = M.fit(M.forest(SPECS[game].features, seed, **params), rows, ["key"])
+    models.save_model(spark, fitted, model_path(root, game), overwrite, fitted_on=rows)
     scored = M.score(fitted, rows, ["label"])
     return scored.agg(F.count(F.lit(1)).alias("n_rows"),
                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("train_accuracy")
@@ -116,27 +123,60 @@ def runs_path(root: str) -> str:
 def train_and_evaluate(spark: SparkSession, t: Tables, root: str, game: str, run_name: str,
                        seed: int) -> DataFrame:
     """Search on 'train' rows, fit the best setting on them, score 'test' rows,
-    append the run to the runs table, save the model; return the run row."""
+    save the model and append the run to the runs table; return the run row.
+
+    A run is known by its name and game. One that is in the table already has
+    finished, so it isn't repeated and its row is returned as logged.
+    """
+    log = sinks.read_if_exists(spark, runs_path(root))
+    if log is not None:
+        own = log.where((F.col("run_name") == run_name) & (F.col("game") == game))
+        if not own.isEmpty():
+            return own
     rows = training_table(spark, t, root, game, seed)
     params = best_params(search(spark, t, root, game, seed))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    fitted = M.fit_spread(M.forest(SPECS[game].features, seed, **params), train, ["key"])
+    fitted = M.fit(M.forest(SPECS[game].features, seed, **params), train, ["key"])
     metrics = M.probability_metrics(M.score(fitted, test, ["label"]), "p_win", "label").first()
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     run = spark.createDataFrame([(run_name, game, M.params_json(params), int(counts.get("train", 0)),
                                   int(counts.get("test", 0)), metrics["acc"], metrics["brier"],
                                   metrics["mean_to_rand"])], RUN_SCHEMA)
+    models.save_model(spark, fitted, model_path(root, game), overwrite=True, fitted_on=train)
     sinks.append_table(run, runs_path(root))
-    M.save_model(fitted, model_path(root, game), overwrite=True)
     return run
 
 
+def saved_model_metrics(spark: SparkSession, t: Tables, root: str, seed: int) -> DataFrame:
+    """How good each game's saved model is on the game's 'test' rows, and whether it knew them.
+
+    ``majority_share`` is the share of the commoner outcome, which a useful model
+    beats; ``unseen`` is false where the model was fitted on some of these rows.
+    """
+    found = []
+    for game in GAMES:
+        rows = training_table(spark, t, root, game, seed)
+        test = rows.where(F.col("split") == "test")
+        won = F.avg("label")
+        size, share = test.agg(F.count("*"), F.greatest(won, 1 - won)).first()
+        path = model_path(root, game)
+        model, keys = models.load_model(spark, path), models.fitted_keys(spark, path)
+        scores, unseen = (None, None, None), None
+        if model is not None:
+            m = M.probability_metrics(M.score(model, test, ["label"]), "p_win", "label").first()
+            scores = m["acc"], m["brier"], m["mean_to_rand"]
+            unseen = None if keys is None else test.join(keys, "key", "left_semi").isEmpty()
+        found.append((game, size, share, *scores, unseen))
+    return spark.createDataFrame(found, "game string, n_test long, majority_share double, acc double, "
+                                        "brier double, mean_to_rand double, unseen boolean")
+
+
 def holdout_scores(train: DataFrame, test: DataFrame, features: list[str], seed: int,
                    boosted: bool = False) -> DataFrame:
     """Fit on ``train`` and score ``test``: match_id, cold, label, p_win, prediction."""
     pipeline = M.boosted(features, seed) if boosted else M.forest(features, seed)
-    fitted = M.fit_spread(pipeline, train, ["match_id", "cold"])
+    fitted = M.fit(pipeline, train, ["match_id", "cold"])
     return M.score(fitted, test, ["match_id", "cold", "label"]).select(
         "match_id", "cold", "label", "p_win", "prediction")
 

@@ -8,6 +8,7 @@ Hadoop configuration, so the same code works on a shared cluster store.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,19 @@ def complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the marker that :func:`complete` looks for."""
+    fs, marker = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs.create(marker, True).close()
+
+
+def remembered(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made and written first where its write never finished."""
+    if not complete(spark, path):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path``, replacing what was there; return the written rows."""
     df.write.mode("overwrite").parquet(path)
@@ -91,19 +105,6 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path}/v={vs[-1]}") if vs else None
 
 
-def write_next_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version and return it as read back.
-
-    A version is only visible once its write completed, so a job that fails
-    half way leaves the previous version current.
-    """
-    spark = df.sparkSession
-    vs = versions(spark, path)
-    target = f"{path}/v={(vs[-1] + 1) if vs else 0}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
 def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
     """Write ``df`` as version ``version`` (replacing an unfinished attempt)."""
     target = f"{path}/v={version}"
