@@ -9,11 +9,13 @@ returns the result as a lazy DataFrame. Jobs that write tables put them under
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import text as tx
-from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve
+from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve, similar
 from matchflow.operators import model as M
 from matchflow.plans import capture, compare, games, training
 from matchflow.plans.games import GAMES, Tables, offer_features, with_status
@@ -316,6 +318,23 @@ def offer_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("csgo").alias("game"), "offer_id.team1", "offer_id.team2"))
 
 
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known team for every offered name that resolves to none."""
+    inp = Inputs(spark, data_dir)
+    keys = resolve.team_name_keys(inp.squads, _aliases(inp))
+    unknown = [resolve.resolve_clean_name(_names(inp, "csgo"), inp.squads, _aliases(inp))
+               .where(F.size("team_ids") == 0),
+               resolve.resolve_word_key_fallback(_names(inp, "dota"), inp.squads).where("team_id is null"),
+               resolve.resolve_substring(_names(inp, "lol"), inp.squads).where("team_id is null")]
+    names = reduce(DataFrame.union, [rows.select(F.lit(game).alias("game"), "name")
+                                     for game, rows in zip(GAMES, unknown)])
+    offers_of = inp.distinct("offer_snapshots").select(
+        "game", F.explode(F.array_distinct(F.array("team1", "team2"))).alias("name")) \
+        .groupBy("game", "name").agg(F.count("*").alias("n_offers"))
+    keyed = names.join(offers_of, ["game", "name"]).withColumn("clean_key", tx.strip_noise("name"))
+    return similar.suggest_aliases(resolve.apply_aliases(keyed, _aliases(inp), "clean_key"), keys)
+
+
 # ---------------------------------------------------------------- odds
 
 def clean_offer_odds(spark: SparkSession, data_dir: str) -> DataFrame:
