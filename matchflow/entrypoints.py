@@ -18,7 +18,7 @@ from matchflow.functions import text as tx
 from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve, similar
 from matchflow.operators import model as M
 from matchflow.plans import capture, compare, games, training
-from matchflow.plans.games import GAMES, Tables, offer_features, with_status
+from matchflow.plans.games import GAMES, Tables
 from matchflow.session import output_root
 from matchflow.sources import current_odds, loaders, sinks
 from matchflow.sources.pages import page_elements
@@ -100,16 +100,7 @@ def link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dota
 
 def _dota_parts(inp: Inputs) -> dict[str, DataFrame]:
-    c, s = inp.contests, inp.squads
-    part = dota.team_participation(c, s)
-    pmt = dota.player_match_team(inp.lines, c, s)
-    totals = dota.match_team_totals(pmt)
-    dated = dota.dated_totals(totals, c)
-    tyw = dota.team_year_winrate(part)
-    profile = dota.team_year_profile(dated, tyw)
-    return {"participation": part, "pmt": pmt, "totals": totals, "dated": dated,
-            "year_winrate": tyw, "profile": profile,
-            "tvc": dota.team_vs_competitor(c, profile)}
+    return games.dota_parts(inp.contests, inp.lines, inp.squads)
 
 
 def team_participation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,18 +173,7 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- csgo
 
 def _csgo_parts(inp: Inputs) -> dict[str, DataFrame]:
-    c = inp.contests
-    matches = csgo.csgo_matches(c)
-    lines = csgo.lines_of_matches(inp.lines, matches)
-    stats = csgo.team_player_stats(lines)
-    wr = history.team_winrate(history.unpivot_sides(c))
-    h2h = history.head_to_head(c)
-    profiles = csgo.team_profiles(stats, wr)
-    enriched = csgo.enrich_both_sides(matches, profiles)
-    with_h2h = csgo.attach_head_to_head(enriched, h2h)
-    return {"stats": stats, "winrate": wr, "h2h": h2h, "profiles": profiles,
-            "enriched": enriched, "with_h2h": with_h2h,
-            "augmented": csgo.augment_cold_start(with_h2h, enriched)}
+    return games.csgo_parts(inp.contests, inp.lines)
 
 
 def team_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -561,12 +541,15 @@ def compare_all_games(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 def offer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    parts = [with_status(offer_features(g, t)).select(
-        "offer_id", "game", "team1_id", "team2_id", "status") for g in GAMES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [games.offer_status(g, t) for g in GAMES])
+
+
+def predict_named_teams(spark: SparkSession, data_dir: str, asked: DataFrame | None = None,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Win probabilities for named teams; by default for every pair ever offered."""
+    t = _tables(spark, data_dir)
+    asked = t.raw("offer_snapshots") if asked is None else asked
+    return compare.predict_named_teams(t, asked, _models(spark, data_dir, seed))
 
 
 # ---------------------------------------------------------------- history capture and streams

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators import csgo, dota, history, lol, odds, resolve
 from matchflow.operators.model import zero_filled
+from matchflow.session import ensure_checkpoint_dir
 from matchflow.sources.loaders import split_contests, split_player_lines
 
 GAMES = ("csgo", "dota", "lol")
@@ -61,7 +62,7 @@ def csgo_parts(contests: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     profiles = csgo.team_profiles(stats, winrate)
     enriched = csgo.enrich_both_sides(matches, profiles)
     with_h2h = csgo.attach_head_to_head(enriched, h2h)
-    return {"profiles": profiles, "h2h": h2h, "enriched": enriched, "with_h2h": with_h2h,
+    return {"stats": stats, "profiles": profiles, "h2h": h2h, "enriched": enriched, "with_h2h": with_h2h,
             "augmented": csgo.augment_cold_start(with_h2h, enriched)}
 
 
@@ -87,7 +88,7 @@ def dota_parts(contests: DataFrame, lines: DataFrame, squads: DataFrame) -> dict
     dated = dota.dated_totals(totals, contests)
     year_winrate = dota.team_year_winrate(part)
     profile = dota.team_year_profile(dated, year_winrate)
-    return {"totals": totals, "dated": dated, "year_winrate": year_winrate, "profile": profile,
+    return {"participation": part, "totals": totals, "dated": dated, "year_winrate": year_winrate, "profile": profile,
             "tvc": dota.team_vs_competitor(contests, profile)}
 
 
@@ -121,18 +122,8 @@ def training_rows(game: str, t: Tables, seed: int) -> DataFrame:
 
 # ---------------------------------------------------------------- offers
 
-def _offers(t: Tables, game: str) -> DataFrame:
-    snaps = t.distinct("offer_snapshots").where(F.col("game") == game)
-    return odds.snapshot_offers(snaps)
-
-
-def _resolution(team1: Column, team2: Column, has_features: Column) -> Column:
-    return (F.when(team1.isNull() | team2.isNull(), F.lit("team_not_found"))
-            .when(~has_features, F.lit("no_match_data")))
-
-
 def game_profiles(game: str, t: Tables) -> dict[str, DataFrame]:
-    """The static per-team (and per-pair) tables a game's offers are joined to."""
+    """The static per-team (and per-pair) tables that a game's team pairs are joined to."""
     if game == "csgo":
         parts = csgo_parts(t.distinct("contests"), t.distinct("player_lines"))
         return {"profiles": parts["profiles"], "h2h": parts["h2h"]}
@@ -142,76 +133,95 @@ def game_profiles(game: str, t: Tables) -> dict[str, DataFrame]:
     return {"profiles": lol.team_profile_mean(t.distinct("lol_averaged"))}
 
 
-def offer_features(game: str, t: Tables, profiles: dict[str, DataFrame] | None = None) -> DataFrame:
-    """One row per distinct snapshot of ``game``: offer columns, resolved team
-    ids, ``resolution`` (team_not_found, no_match_data or null) and the
-    game's model features (zero-filled where the row has them).
-
-    ``profiles`` are the game's static tables (see :func:`game_profiles`);
-    a caller scoring many batches computes them once. Without them they are
-    built here and cached: several branches of the plan read them, and they
-    hold one row per team (or pair), so caching them costs little while each
-    branch would otherwise re-read the whole match and player history.
+def _csgo_pairs(t: Tables, asked: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
+    """The first pair of candidates with data, else the first one tried, with its features."""
+    resolved = resolve.resolve_clean_name(resolve.names_of_offers(asked), t.distinct("squads"),
+                                          t.raw("name_aliases"))
+    tried = resolve.pair_candidates(asked.withColumn("offer_id", F.struct("team1", "team2")), resolved,
+                                    profiles["profiles"])
+    best = F.min(F.struct(~F.col("chosen"), F.col("try_pos"), F.col("t1_id"), F.col("t2_id"))).alias("_best")
+    picks = tried.groupBy("offer_id").agg(best).select(
+        "offer_id.team1", "offer_id.team2", F.col("_best.t1_id").alias("_t1"), F.col("_best.t2_id").alias("_t2"))
+    wanted = picks.select(F.col("_t1").alias("t1_id"), F.col("_t2").alias("t2_id"))
+    features = csgo.cold_start_matchup(wanted, profiles["profiles"], profiles["h2h"]).select(
+        F.col("team_1_id").alias("_t1"), F.col("team_2_id").alias("_t2"), *csgo.FEATURES, F.lit(True).alias("_has"))
+    return asked.join(picks, ["team1", "team2"], "left").join(features, ["_t1", "_t2"], "left")
+
+
+def _both_sides(asked: DataFrame, resolved: DataFrame) -> DataFrame:
+    """``asked`` with the one team that each of its names resolves to."""
+    for side in ("1", "2"):
+        asked = asked.join(resolved.select(F.col("name").alias("team" + side),
+                                           F.col("team_id").alias("_t" + side)), "team" + side, "left")
+    return asked
+
+
+def _dota_pairs(t: Tables, asked: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
+    resolved = resolve.resolve_word_key_fallback(resolve.names_of_offers(asked), t.distinct("squads"))
+    latest = profiles["latest"]
+    own = latest.select(F.col("team_id").alias("_t1"), *dota.PROFILE_FEATURES, F.lit(True).alias("_h1"))
+    other = latest.select(F.col("team_id").alias("_t2"),
+                          *[F.col(c).alias("c_" + c) for c in dota.PROFILE_FEATURES], F.lit(True).alias("_h2"))
+    return _both_sides(asked, resolved).join(own, "_t1", "left").join(other, "_t2", "left") \
+        .withColumn("_has", F.col("_h1") & F.col("_h2"))
+
+
+def _lol_pairs(t: Tables, asked: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
+    resolved = resolve.resolve_substring(resolve.names_of_offers(asked), t.distinct("squads"))
+    known = profiles["profiles"].select("name", F.lit(True).alias("_h1"))
+    sides = resolve.matchup_by_name(asked.withColumn("offer_id", F.struct("team1", "team2")), resolved,
+                                    profiles["profiles"], lol.SHARED, lol.MAIN_ONLY) \
+        .join(known, "name", "left").join(known.select(F.col("name").alias("c_name"), F.col("_h1").alias("_h2")),
+                                          "c_name", "left")
+    features = sides.select("offer_id.team1", "offer_id.team2", *lol.FEATURES,
+                            (F.col("_h1") & F.col("_h2")).alias("_has"))
+    return _both_sides(asked, resolved).join(features, ["team1", "team2"], "left")
+
+
+_PAIRS = {"csgo": _csgo_pairs, "dota": _dota_pairs, "lol": _lol_pairs}
+
+
+def pair_features(game: str, t: Tables, asked: DataFrame,
+                  profiles: dict[str, DataFrame] | None = None) -> DataFrame:
+    """What is known about each pair of named teams, one row per distinct ``team1`` and ``team2``.
+
+    Names are resolved and features built once per pair, however many offers name it.
+    Added columns: ``team1_id``, ``team2_id``, ``resolution`` (team_not_found, no_match_data or
+    null) and the game's model features, zero-filled.
+
+    ``profiles`` are the game's static tables (see :func:`game_profiles`); a caller with many
+    requests stores them once. They and the pairs are read by several branches of the plan, so
+    without ``profiles`` both are checkpointed here: one row per team or pair.
     """
+    ensure_checkpoint_dir(asked.sparkSession)
     if profiles is None:
-        profiles = {name: df.cache() for name, df in game_profiles(game, t).items()}
-    offers = _offers(t, game)
-    names = resolve.names_of_offers(offers)
-    features = SPECS[game].features
-    base = ["offer_id", "game", "team1", "team2", "date", "team_1_odds"]
-    if game == "csgo":
-        resolved = resolve.resolve_clean_name(names, t.distinct("squads"), t.raw("name_aliases"))
-        cands = resolve.pair_candidates(offers, resolved, profiles["profiles"])
-        # One row per offer: the chosen pair (first with data) and the first pair tried.
-        pair = F.struct(F.col("t1_id"), F.col("t2_id"))
-        picks = cands.groupBy("offer_id").agg(
-            F.max(F.when(F.col("chosen"), pair)).alias("_c"),
-            F.max(F.when(F.col("try_pos") == 0, pair)).alias("_f")).select(
-            "offer_id", F.col("_c.t1_id").alias("_c1"), F.col("_c.t2_id").alias("_c2"),
-            F.col("_f.t1_id").alias("_f1"), F.col("_f.t2_id").alias("_f2"))
-        pairs = (picks.where(F.col("_c1").isNotNull())
-                 .select(F.col("_c1").alias("t1_id"), F.col("_c2").alias("t2_id")).distinct())
-        feats = csgo.cold_start_matchup(pairs, profiles["profiles"], profiles["h2h"])
-        feats = feats.select(F.col("team_1_id").alias("_c1"), F.col("team_2_id").alias("_c2"),
-                             *features, F.lit(True).alias("_has"))
-        rows = offers.join(picks, "offer_id", "left").join(feats, ["_c1", "_c2"], "left")
-        t1 = F.coalesce("_c1", "_f1")
-        t2 = F.coalesce("_c2", "_f2")
-    elif game == "dota":
-        resolved = resolve.resolve_word_key_fallback(names, t.distinct("squads"))
-        latest = profiles["latest"]
-        own = latest.select(F.col("team_id").alias("_t1"), *dota.PROFILE_FEATURES, F.lit(True).alias("_h1"))
-        comp = latest.select(F.col("team_id").alias("_t2"),
-                             *[F.col(c).alias("c_" + c) for c in dota.PROFILE_FEATURES], F.lit(True).alias("_h2"))
-        rows = (offers
-                .join(resolved.select(F.col("name").alias("team1"), F.col("team_id").alias("_t1")), "team1", "left")
-                .join(resolved.select(F.col("name").alias("team2"), F.col("team_id").alias("_t2")), "team2", "left")
-                .join(own, "_t1", "left").join(comp, "_t2", "left")
-                .withColumn("_has", F.col("_h1").isNotNull() & F.col("_h2").isNotNull()))
-        t1, t2 = F.col("_t1"), F.col("_t2")
-    else:
-        resolved = resolve.resolve_substring(names, t.distinct("squads"))
-        lol_profiles = profiles["profiles"]
-        matchups = resolve.matchup_by_name(offers, resolved, lol_profiles, lol.SHARED, lol.MAIN_ONLY)
-        known = lol_profiles.select("name")
-        r = resolved.select("name", "team_id")
-        rows = (offers
-                .join(r.select(F.col("name").alias("team1"), F.col("team_id").alias("_t1")), "team1", "left")
-                .join(r.select(F.col("name").alias("team2"), F.col("team_id").alias("_t2")), "team2", "left")
-                .join(matchups.drop("team1", "team2"), "offer_id", "left")
-                .join(known.select(F.col("name").alias("name"), F.lit(True).alias("_h1")), "name", "left")
-                .join(known.select(F.col("name").alias("c_name"), F.lit(True).alias("_h2")), "c_name", "left")
-                .withColumn("_has", F.col("_h1").isNotNull() & F.col("_h2").isNotNull()))
-        t1, t2 = F.col("_t1"), F.col("_t2")
-    has = F.coalesce(F.col("_has"), F.lit(False))
-    return rows.select(*base, t1.alias("team1_id"), t2.alias("team2_id"),
-                       _resolution(t1, t2, has).alias("resolution"),
-                       *[zero_filled(F.col(c)).alias(c) for c in features])
-
-
-def with_status(rows: DataFrame) -> DataFrame:
-    """status: the resolution, else bad_odds for unusable team-1 odds, else ok."""
-    return rows.withColumn("status", F.coalesce(
-        F.col("resolution"),
-        F.when(~odds.odds_usable(F.col("team_1_odds")), F.lit("bad_odds")),
-        F.lit("ok")))
+        profiles = {name: df.checkpoint() for name, df in game_profiles(game, t).items()}
+    pairs = asked.select("team1", "team2").where("team1 is not null and team2 is not null").distinct().checkpoint()
+    rows = _PAIRS[game](t, pairs, profiles)
+    missing = F.col("_t1").isNull() | F.col("_t2").isNull()
+    resolution = F.when(missing, F.lit("team_not_found")).when(F.col("_has").isNull(), F.lit("no_match_data"))
+    return rows.select("team1", "team2", F.col("_t1").alias("team1_id"), F.col("_t2").alias("team2_id"),
+                       resolution.alias("resolution"), *[zero_filled(F.col(c)).alias(c) for c in SPECS[game].features])
+
+
+def offers_of(game: str, t: Tables) -> DataFrame:
+    """One row per distinct snapshot of ``game``."""
+    return odds.snapshot_offers(t.distinct("offer_snapshots").where(F.col("game") == game))
+
+
+def with_pairs(offers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``offers`` with the columns of their pair and a status that says whether they can be scored.
+
+    status: the pair's resolution, else bad_odds for unusable team-1 odds, else ok.
+    """
+    known = pairs.withColumn("_asked", F.lit(True))
+    return offers.join(known, ["team1", "team2"], "left").withColumn("status", F.coalesce(
+        F.when(F.col("_asked").isNull(), F.lit("team_not_found")), F.col("resolution"),
+        F.when(~odds.odds_usable(F.col("team_1_odds")), F.lit("bad_odds")), F.lit("ok"))).drop("_asked")
+
+
+def offer_status(game: str, t: Tables) -> DataFrame:
+    """Every offer of ``game`` with its teams and its status."""
+    offers = offers_of(game, t)
+    pairs = pair_features(game, t, offers).select("team1", "team2", "team1_id", "team2_id", "resolution")
+    return with_pairs(offers, pairs).select("offer_id", "game", "team1_id", "team2_id", "status")

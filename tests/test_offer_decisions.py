@@ -46,3 +46,36 @@ def test_compare_odds_follows_the_gap_rule(spark, root):
     unscored = got.where(F.col("status").isin("team_not_found", "no_match_data"))
     assert unscored.where(F.col("p_win").isNotNull() | F.col("decision").isNotNull()).count() == 0
     got.unpersist()
+
+
+def test_named_teams_get_the_probability_of_their_offers(spark, root):
+    data_dir = os.path.join(root, "odd")
+    offers = entrypoints.compare_all_games(spark, data_dir).cache()
+    answers = entrypoints.predict_named_teams(spark, data_dir).cache()
+    assert answers.count() == offers.select("game", "team1", "team2").distinct().count()
+    both = offers.withColumnRenamed("p_win", "p").drop("p_lose").join(
+        answers.withColumnRenamed("status", "answer"), ["game", "team1", "team2"])
+    assert both.count() == offers.count()
+    assert both.where(~F.col("p").eqNullSafe(F.col("p_win"))).count() == 0
+    same = F.when(F.col("status") == "bad_odds", F.lit("ok")).otherwise(F.col("status"))
+    assert both.where(same != F.col("answer")).count() == 0
+
+    # Requests of their own, with other white space and case, get the same answers.
+    known = [answers.where((F.col("game") == g) & (F.col("status") == "ok")).first() for g in ("dota", "lol")]
+    asked = [(r["game"], f" {r['team1'].upper()}\t", r["team2"]) for r in known]
+    asked += [asked[0], ("lol", "nobody knows them", known[1]["team2"])]
+    found = {r["team1"]: r for r in entrypoints.predict_named_teams(
+        spark, data_dir, spark.createDataFrame(asked, "game string, team1 string, team2 string")).collect()}
+    assert [found[a[1]]["p_win"] for a in asked[:2]] == [r["p_win"] for r in known] and len(found) == 3
+    assert found["nobody knows them"]["status"] == "team_not_found"
+    offers.unpersist()
+    answers.unpersist()
+
+
+def test_offers_are_read_twice_per_game(spark, root):
+    """Once for the distinct pairs, which are stored, and once for the offers themselves."""
+    from matchflow.plans import games
+    t = entrypoints._tables(spark, os.path.join(root, "sf0.001"))
+    for game in games.GAMES:
+        plan = games.offer_status(game, t)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("snapshot_id") and plan.count("Relation [snapshot_id") <= 1
