@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchflow.functions import text as tx
 from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve, similar
 from matchflow.operators import model as M
-from matchflow.plans import capture, compare, games, training
+from matchflow.plans import backtest, capture, compare, games, recommend, training
 from matchflow.plans.games import GAMES, Tables
 from matchflow.session import output_root
 from matchflow.sources import current_odds, loaders, sinks
@@ -536,7 +536,20 @@ def compare_all_games(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     root = output_root(spark, data_dir)
     t = _tables(spark, data_dir)
     return compare.compare_all_games(
-        spark, t, lambda game: training.ensure_model(spark, t, root, game, seed), root + "/decisions")
+        t, lambda game: training.ensure_model(spark, t, root, game, seed), root + "/decisions")
+
+
+def recommend_from_pages(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """From captured pages to the matches where model and bookmaker disagree on the latest odds."""
+    root, t = output_root(spark, data_dir), _tables(spark, data_dir)
+    return recommend.recommend(t, read_table(spark, data_dir, "odds_pages"),
+                               lambda game: training.ensure_model(spark, t, root, game, seed),
+                               root + "/recommendations")
+
+
+def backtest_decisions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Who was nearer to the outcomes of settled offers, models of the time or the bookmakers."""
+    return backtest.backtest(_tables(spark, data_dir), read_distinct(spark, data_dir, "settled_offers"), seed)
 
 
 def offer_status(spark: SparkSession, data_dir: str) -> DataFrame:

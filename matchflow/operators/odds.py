@@ -42,11 +42,12 @@ def odds_usable(odds: Column) -> Column:
     return odds.isNotNull() & (odds > 0)
 
 
-def decide(offers: DataFrame, threshold: float = GAP_THRESHOLD) -> DataFrame:
+def decide(offers: DataFrame, threshold: float = GAP_THRESHOLD, also: tuple[str, ...] = ()) -> DataFrame:
     """Implied probability, gap and decision for rows with status 'ok'.
 
     Expects ``status``, ``p_win`` and ``team_1_odds``; the bookmaker's margin
-    stays in the implied probability and team 2's odds are not used.
+    stays in the implied probability and team 2's odds are not used. Columns
+    named in ``also`` are kept at the end.
     """
     ok = F.col("status") == "ok"
     implied = F.when(ok, F.lit(1.0) / F.col("team_1_odds"))
@@ -56,7 +57,7 @@ def decide(offers: DataFrame, threshold: float = GAP_THRESHOLD) -> DataFrame:
         (F.lit(1.0) - F.col("p_win")).alias("p_lose"), implied.alias("implied_prob"),
         gap.alias("gap"),
         F.when(ok, F.when(F.abs(gap) > threshold, F.lit("act")).otherwise(F.lit("pass")))
-        .alias("decision"))
+        .alias("decision"), *also)
 
 
 def odds_gap_decision(offers: DataFrame, p_win: Column) -> DataFrame:

@@ -64,6 +64,9 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("game", S), ("tournament", S), ("game_title", S), ("game_id", S),
                                ("team1", S), ("team2", S), ("team_1_rate", S),
                                ("team_2_rate", S), ("datum", S), ("my_bid_status", S)),
+    "settled_offers": _schema(("offer_id", L), ("match_id", L), ("captured_at", TS), ("bookmaker", S),
+                              ("game", S), ("team1", S), ("team2", S), ("team_1_rate", S),
+                              ("team_2_rate", S)),
     "name_aliases": _schema(("alias", S), ("canonical", S)),
 }
 
@@ -111,6 +114,7 @@ ROW_KEYS: dict[str, list[str]] = {
     "contests": ["match_id", "game"],
     "odds_pages": ["page_id", "bookmaker", "layout"],
     "offer_snapshots": ["snapshot_id", "game", "bookmaker"],
+    "settled_offers": ["offer_id"],
     "name_aliases": ["alias"],
 }
 
