@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import text as tx
-from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve, similar
+from matchflow.operators import csgo, dota, history, lol, odds, offers, prior_form, resolve, similar, strength
 from matchflow.operators import model as M
-from matchflow.plans import backtest, capture, compare, games, recommend, training
+from matchflow.plans import backtest, capture, compare, games, recommend, settled, training
 from matchflow.plans.games import GAMES, Tables
 from matchflow.session import output_root
 from matchflow.sources import current_odds, loaders, sinks
@@ -97,6 +97,12 @@ def link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                     tx.link_id("series_link").alias("series_link_id")).dropDuplicates(["match_id"])
 
 
+def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of every team by whom it beat and lost to, over the valid contests."""
+    clean, _ = loaders.split_contests(read_table(spark, data_dir, "contests"))
+    return strength.team_strengths(clean)
+
+
 # ---------------------------------------------------------------- dota
 
 def _dota_parts(inp: Inputs) -> dict[str, DataFrame]:
@@ -373,6 +379,13 @@ def lol_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return lol.lol_training_set(Inputs(spark, data_dir).distinct("lol_averaged"))
 
 
+def build_lol_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the averaged LoL features, taken from strictly earlier days."""
+    inp = Inputs(spark, data_dir)
+    return sinks.replace_table(lol.build_averages(inp.distinct("lol_matchups"), inp.contests),
+                               f"{output_root(spark, data_dir)}/tables/lol_averages")
+
+
 def merge_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return lol.merge_feature_versions(lol.parsed_matchups(inp.distinct("lol_matchups")),
@@ -488,6 +501,11 @@ def saved_model_metrics(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return training.saved_model_metrics(spark, _tables(spark, data_dir), output_root(spark, data_dir), seed)
 
 
+def feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What each game's saved model loses when one of its features is shuffled."""
+    return training.feature_importance(spark, _tables(spark, data_dir), output_root(spark, data_dir), seed)
+
+
 def refit_on_all(spark: SparkSession, data_dir: str, game: str = "csgo",
                  seed: int = DEFAULT_SEED) -> DataFrame:
     root = output_root(spark, data_dir)
@@ -552,6 +570,28 @@ def backtest_decisions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return backtest.backtest(_tables(spark, data_dir), read_distinct(spark, data_dir, "settled_offers"), seed)
 
 
+def settle_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The played series that each past offer was for, found by names and time."""
+    inp = Inputs(spark, data_dir)
+    return settled.settle_offers(inp.distinct("settled_offers"), inp.contests, inp.squads, _aliases(inp))
+
+
+def _odds_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return sinks.replace_table(settled.odds_training_rows(inp.distinct("settled_offers"), inp.contests),
+                               f"{output_root(spark, data_dir)}/tables/odds_training_set")
+
+
+def odds_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write past offers with their odds, what was known at capture, and the outcome."""
+    return _odds_training_table(spark, data_dir).drop("ended_at")
+
+
+def model_against_odds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the teams' records predict anything that the odds don't already say."""
+    return settled.model_against_odds(_odds_training_table(spark, data_dir), GAMES, seed)
+
+
 def offer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return reduce(DataFrame.unionByName, [games.offer_status(g, t) for g in GAMES])

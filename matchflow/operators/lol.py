@@ -5,7 +5,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,32 @@ def team_profile_mean(averaged: DataFrame) -> DataFrame:
             .agg(*[F.avg(c).alias(c) for c in SHARED + MAIN_ONLY]))
 
 
+def build_averages(matchups: DataFrame, contests: DataFrame) -> DataFrame:
+    """Both teams' averages over their games of strictly earlier days, one row per dated game and team.
+
+    A game's day is that of the contest whose number ends ``match_url``; rows without one are
+    left out. Statistics are summed per team and day first, so the running sums see one row a day.
+    """
+    number = F.expr("try_cast(regexp_extract(match_url, '/([0-9]+)$', 1) as bigint)")
+    days = contests.select(F.col("match_id").alias("_match"), F.to_date("ended_at").alias("day"))
+    rows = matchups.withColumn("_match", number).join(days, "_match")
+    read = {"avg": F.col("main_team_won").cast("double")} | {
+        c: value_pct(c)[0] for c in PACKED_VALUES if c in SHARED}
+    own = SHARED + MAIN_ONLY
+    daily = rows.groupBy("team_id", "day").agg(*[
+        f(read.get(c, F.col(c))).alias(p + c) for c in own for p, f in (("sum_", F.sum), ("n_", F.count))])
+    wanted = rows.select(F.explode(F.array("team_id", "c_team_id")).alias("team_id"), "day") \
+        .where("team_id is not null").distinct()
+    earlier = Window.partitionBy("team_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = wanted.join(daily, ["team_id", "day"], "left").select(
+        "team_id", "day", *[ratio(F.sum("sum_" + c).over(earlier), F.sum("n_" + c).over(earlier)).alias(c)
+                            for c in own])
+    other = so_far.select(F.col("team_id").alias("c_team_id"), "day", *[F.col(c).alias("c_" + c) for c in SHARED])
+    keys = ["match_url", "team_id", "c_team_id", "name", "c_name", "main_team_won"]
+    return rows.select(*keys, "day").join(so_far, ["team_id", "day"], "left") \
+        .join(other, ["c_team_id", "day"], "left").select(*keys, *FEATURES)
+
+
 def lol_training_set(averaged: DataFrame) -> DataFrame:
     """Labelled averaged rows with the 32 features, missing as 0."""
     rows = averaged.where(F.col("main_team_won").isNotNull())

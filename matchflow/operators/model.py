@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchflow.functions.numbers import bucket
+from matchflow.operators import cut_forests
+from matchflow.operators.ranking import global_row_number
 
 FEATURES_VECTOR = "features_vector"
 STATS_MEMORY_MB = 8
@@ -136,6 +138,35 @@ def score(model: FittedModel, rows: DataFrame, keep: list[str]) -> DataFrame:
                       F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
 
 
+def shuffled_losses(model: FittedModel, rows: DataFrame, features: list[str], seed: int) -> DataFrame:
+    """``acc_drop`` and ``brier_rise`` of ``model`` for each feature whose values are shuffled over ``rows``.
+
+    The rows are put in a random order that follows from ``seed`` and their values, and each
+    takes the shuffled feature from the next one. Every row is scored once per feature.
+    """
+    columns = [*features, "label"]
+    drawn = [F.xxhash64(F.lit(int(seed)), *columns), *[F.col(c) for c in columns]]
+    placed = global_row_number(rows.select(*columns), drawn, "place")
+    n = placed.count()
+    lent = placed.select((F.col("place") % n + 1).alias("place"), F.array(*features).alias("lent"))
+
+    def scored(of: DataFrame, name: str, keep: list[str]) -> DataFrame:
+        return score(model, of, keep).withColumnRenamed("p_win", name).drop("p_lose", "prediction")
+    before = scored(placed.join(lent, "place"), "before", [*columns, "lent"])
+    shuffled = before.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1)))).withColumns(
+        {f: F.when(F.col("at") == i, F.col("lent")[i]).otherwise(F.col(f)) for i, f in enumerate(features)})
+    label = F.col("label")
+
+    def right(p: str) -> Column:
+        return ((F.col(p) > 0.5).cast("double") == label).cast("int")
+    # Differences are taken row by row, so a feature without effect gives exactly 0.
+    losses = scored(shuffled, "after", ["at", "label", "before"]).groupBy("at").agg(
+        F.avg(right("before") - right("after")).alias("acc_drop"),
+        F.avg(F.pow(F.col("after") - label, 2) - F.pow(F.col("before") - label, 2)).alias("brier_rise"))
+    names = rows.sparkSession.createDataFrame(list(enumerate(features)), "at int, feature string")
+    return names.join(losses, "at", "left").select("feature", "acc_drop", "brier_rise")
+
+
 def split_column(key: Column, seed: int, test_percent: int = 20) -> Column:
     """'test' for about ``test_percent`` of the keys, else 'train'; a number splits as its text."""
     return F.when(bucket(seed, "split", key.cast("string")) < test_percent,
@@ -184,25 +215,16 @@ FIT_SCHEMA = "setting_id int, fold int, accuracy double"
 
 
 def _accuracies(rows: DataFrame, test: DataFrame, seed: int, settings: dict[int, dict]) -> dict[int, float]:
-    """Accuracy on ``test`` of each of ``settings``, which differ in their number of trees only.
+    """Accuracy on ``test`` of each of ``settings``, which differ in their trees and levels only.
 
-    One forest of the most trees serves all: its first trees are a forest of fewer.
+    One forest of the most trees and levels serves all of them.
     """
-    most = max(settings.values(), key=lambda s: s["numTrees"])
+    sizes = {i: (s["numTrees"], s["maxDepth"]) for i, s in settings.items()}
+    trees, depth = (max(n) for n in zip(*sizes.values()))
+    largest = next(iter(settings.values())) | {"numTrees": trees, "maxDepth": depth}
     estimator = RandomForestClassifier(featuresCol=FEATURES_VECTOR, labelCol="label", seed=seed,
-                                       maxMemoryInMB=STATS_MEMORY_MB, **most)
-    whole = estimator._to_java().fit(rows._jdf)
-    context, found = rows.sparkSession.sparkContext, {}
-    ml = context._jvm.org.apache.spark.ml.classification
-    for i, s in settings.items():
-        trees = context._gateway.new_array(ml.DecisionTreeClassificationModel, s["numTrees"])
-        context._jvm.java.lang.System.arraycopy(whole.trees(), 0, trees, 0, s["numTrees"])
-        first = ml.RandomForestClassificationModel(
-            f"{whole.uid()}_{s['numTrees']}", trees, whole.numFeatures(), whole.numClasses()) \
-            .setFeaturesCol(FEATURES_VECTOR)
-        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
-        found[i] = FittedModel(first).transform(test).agg(right).first()[0]
-    return found
+                                       maxMemoryInMB=STATS_MEMORY_MB, **largest)
+    return cut_forests.accuracies(estimator._to_java().fit(rows._jdf), test, FEATURES_VECTOR, sizes)
 
 
 def random_search(rows: DataFrame, features: list[str], fold_col: str, runs: int, seed: int,
@@ -212,7 +234,7 @@ def random_search(rows: DataFrame, features: list[str], fold_col: str, runs: int
 
     ``rows`` need ``label``, the features and an integer fold column below
     ``folds``; the caller gives folds by match or pair, so no key spans two.
-    Settings that differ only in their number of trees share one fit per fold.
+    Settings that differ only in their number of trees or levels share one fit per fold.
     ``remembered(name, make)`` returns the stored table of that name and makes
     and stores it first if it is missing, so a search that was stopped
     goes on with the fits it lacks. Forests are fitted side by side, as many as
@@ -222,7 +244,7 @@ def random_search(rows: DataFrame, features: list[str], fold_col: str, runs: int
     settings = draw_settings(len(features), runs, seed)
     alike: dict[str, dict[int, dict]] = {}
     for i, s in enumerate(settings):
-        alike.setdefault(params_json(s | {"numTrees": 0}), {})[i] = s
+        alike.setdefault(params_json(s | {"numTrees": 0, "maxDepth": 0}), {})[i] = s
     vectors = spread(VectorAssembler(inputCols=features, outputCol=FEATURES_VECTOR).transform(rows)
                      .select(FEATURES_VECTOR, "label", F.col(fold_col).alias("fold")), ["fold", FEATURES_VECTOR])
     # Rows of one partition keep one core busy, so small tables leave room for more fits at once.

@@ -172,6 +172,27 @@ def saved_model_metrics(spark: SparkSession, t: Tables, root: str, seed: int) ->
                                         "brier double, mean_to_rand double, unseen boolean")
 
 
+def feature_importance(spark: SparkSession, t: Tables, root: str, seed: int) -> DataFrame:
+    """How much worse each game's saved model gets on 'test' rows when one feature is shuffled.
+
+    One row per game and feature; null where no model is saved. A large loss means that the
+    model relies on the feature, which may then leak the outcome.
+    """
+    found = []
+    for game in GAMES:
+        features = SPECS[game].features
+        model = models.load_model(spark, model_path(root, game))
+        if model is None:
+            found.append(spark.createDataFrame([(game, f, None, None) for f in features], IMPORTANCE_COLUMNS))
+            continue
+        test = training_table(spark, t, root, game, seed).where(F.col("split") == "test")
+        found.append(M.shuffled_losses(model, test, features, seed).select(F.lit(game).alias("game"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+IMPORTANCE_COLUMNS = "game string, feature string, acc_drop double, brier_rise double"
+
+
 def holdout_scores(train: DataFrame, test: DataFrame, features: list[str], seed: int,
                    boosted: bool = False) -> DataFrame:
     """Fit on ``train`` and score ``test``: match_id, cold, label, p_win, prediction."""

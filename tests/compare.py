@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("squads", "contests", "player_lines", "series_results", "lol_matchups", "lol_averaged",
-          "odds_pages", "offer_snapshots", "name_aliases")
+          "odds_pages", "offer_snapshots", "settled_offers", "name_aliases")
 
 
 def data_root() -> str:

@@ -95,14 +95,14 @@ def test_a_stopped_search_continues(spark, rows, tmp_path, monkeypatch):
         M.random_search(rows, ["x", "y"], "fold", 6, 7, lambda *a: remembered(*a, stop_after=2), parallelism=1)
     assert len(made) == 2
     found = M.random_search(rows, ["x", "y"], "fold", 6, 7, remembered).orderBy("setting_id").collect()
-    assert len(made) == len(set(made)) == 6  # two depths by three folds; tree counts share a fit
+    assert len(made) == len(set(made)) == 3  # one for each fold; depths and tree counts share it
     assert [r["setting_id"] for r in found] == list(range(6))
     assert len({r["params"] for r in found}) == 6
     best = max(found, key=lambda r: (r["cv_accuracy"], -r["setting_id"]))
     assert [r["setting_id"] for r in found if r["best"]] == [best["setting_id"]]
     assert 0.7 < best["cv_accuracy"] <= 1
     again = M.random_search(rows, ["x", "y"], "fold", 6, 7, remembered).orderBy("setting_id").collect()
-    assert again == found and len(made) == 6
+    assert again == found and len(made) == 3
 
 
 def test_first_trees_score_like_the_forest_they_are(rows):
@@ -116,6 +116,19 @@ def test_first_trees_score_like_the_forest_they_are(rows):
     assert 0.5 < shared[0] <= 1
 
 
+def test_cut_trees_are_those_of_a_shallower_fit(rows):
+    """Without random draws a forest cut to fewer levels is the forest fitted with as many."""
+    setting = {"numTrees": 2, "featureSubsetStrategy": "all", "minInstancesPerNode": 3, "bootstrap": False}
+    assembled = VectorAssembler(inputCols=["x", "y"], outputCol=M.FEATURES_VECTOR).transform(rows)
+    shared = M._accuracies(assembled, assembled, 7, {d: setting | {"maxDepth": d} for d in range(1, 7)})
+    for depth, accuracy in shared.items():
+        alone = M._accuracies(assembled, assembled, 7, {0: setting | {"maxDepth": depth}})
+        own = M.FittedModel(M.forest(["x", "y"], 7, **setting, maxDepth=depth)._to_java().fit(rows._jdf))
+        right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        assert accuracy == alone[0] == own.transform(rows).agg(right).first()[0]
+    assert M._accuracies(assembled, assembled.where("false"), 7, {0: setting | {"maxDepth": 1}}) == {0: None}
+
+
 def test_train_log_and_measure(spark, tmp_path, monkeypatch):
     """A whole small training run for csgo on made-up matches, then the metrics of what it saved."""
     draw = random.Random(2)
