@@ -9,6 +9,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from matchflow.operators import odds
@@ -86,6 +87,26 @@ def test_current_odds_independent_of_batches(spark):
     assert whole.agg(F.sum("n_snapshots")).first()[0] == 300
 
 
+def test_a_merge_rewrites_only_parts_with_new_snapshots(spark, monkeypatch):
+    snaps = spark.createDataFrame(snapshot_rows(300, 1), SNAP_SCHEMA)
+    root = fresh_dir()
+    assert current_odds.merge_batch(spark, root, snaps.where("false")).count() == 0
+    before = current_odds.merge_batch(spark, root, snaps)
+    files, rows = set(before.inputFiles()), before.count()
+    again = current_odds.merge_batch(spark, root, snaps.where("snapshot_id % 2 = 0"))
+    assert set(again.inputFiles()) == files
+    new = snaps.limit(1).withColumn("snapshot_id", F.lit(10_000).cast("long")).withColumn("game_title", F.lit("new"))
+    # A merge that stops before its end changes nothing and is redone by the next one.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(current_odds.sinks, "write_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            current_odds.merge_batch(spark, root, new)
+    assert set(current_odds.read_current(spark, root).inputFiles()) == files
+    after = current_odds.merge_batch(spark, root, new)
+    assert after.count() == rows + 1 and after.agg(F.sum("n_snapshots")).first()[0] == 301
+    assert len(files - set(after.inputFiles())) <= 1 and len(set(after.inputFiles()) - files) == 1
+
+
 def test_odds_movement_matches_brute_force(spark):
     pdf = snapshot_rows(400, 2)
     got = {(r.bookmaker, r.game_title): (r.opening_rate, r.closing_rate, r.min_rate, r.max_rate, r.n_changes)
