@@ -22,7 +22,8 @@ def read_saved_pages(spark: SparkSession, folder: str, records: DataFrame) -> tu
     ``records`` has ``file``, the file's path within ``folder``, and the page's other
     columns. Text is taken as it is: line breaks, white space and entities stay, and an
     empty file is a page without text. A file without a record or with bytes that aren't
-    UTF-8 is rejected with its path and the reason and stops no other file.
+    UTF-8 is rejected with its path and the reason and stops no other file. An empty file
+    without a record is ignored.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
@@ -34,7 +35,11 @@ def read_saved_pages(spark: SparkSession, folder: str, records: DataFrame) -> tu
     reason = F.when(F.col("_known").isNull(), F.lit("no record")).when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
     rows = files.select(name.alias("file"), "path", text.alias("html"), "content").join(known, "file", "left") \
         .withColumn("reason", reason)
-    return (rows.where("reason is null").select(*PAGE_COLUMNS),
+    # Spark's reader passes over files without content; each is looked up by its record.
+    without = known.join(files.select(name.alias("file")), "file", "left_anti").select("file").distinct()
+    empty = [(r["file"],) for r in without.toLocalIterator() if sinks.is_empty_file(spark, f"{folder}/{r['file']}")]
+    blank = known.join(spark.createDataFrame(empty, "file string"), "file").withColumn("html", F.lit(""))
+    return (rows.where("reason is null").select(*PAGE_COLUMNS).unionByName(blank.select(*PAGE_COLUMNS)),
             rows.where("reason is not null").select("path", "reason"))
 
 

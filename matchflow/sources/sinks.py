@@ -29,6 +29,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def is_empty_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    status = fs.getFileStatus(p)
+    return bool(status.isFile()) and status.getLen() == 0
+
+
 def publish(spark: SparkSession, written: str, path: str) -> bool:
     """Move the finished folder ``written`` to ``path`` unless something is there already."""
     fs, target = _fs(spark, path)
