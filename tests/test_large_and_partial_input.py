@@ -62,7 +62,7 @@ def test_a_game_without_model_does_not_stop_the_others(spark, root, tmp_path):
         raise RuntimeError(f"no training data for {game}")
 
     tables = E._tables(spark, f"{root}/sf0.001")
-    rows = compare.compare_all_games(spark, tables, broken, str(tmp_path / "decisions"))
+    rows = compare.compare_all_games(tables, broken, str(tmp_path / "decisions"))
     found = {r["game"]: r["status"] for r in rows.select("game", "status").distinct().collect()}
     assert found == dict.fromkeys(("csgo", "dota", "lol"), "no_model")
 
