@@ -12,13 +12,16 @@ Equal sets are one node from the start. Documents that meet are first compared
 with a few nodes of their group; only what is still apart then is compared in
 full. Sketches of the sets rule out most pairs beforehand. So a group of a
 million copies costs some million comparisons, not their square.
+
+Segment hashes take more room than the texts, so they are shuffled in ``PASSES``
+passes, each with its share of the hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,9 @@ SKETCH_WORDS = 4
 HUBS = (1, 8, 0)
 #: Bytes of a key that are shuffled. Keys that agree by chance only cost a comparison.
 KEY_BYTES = 6
+PASSES = 3
+#: Text bytes handled at once. Hashing takes some fifty times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 class Band:
@@ -58,6 +64,11 @@ class Band:
         self.deletions = halves + high < segments + 8 * weak
         self.segments, self.spare = (halves, 0) if self.deletions else (segments, spare)
 
+    @cached_property
+    def salt(self) -> np.ndarray:
+        """What tells equal contents of different segments apart."""
+        return ta.mixed(np.arange(self.segments, dtype=np.uint64) + np.uint64(self.number << 40))
+
 
 @lru_cache(maxsize=8)
 def bands(percent: int, largest: int = 1 << 34) -> tuple[Band, ...]:
@@ -76,18 +87,19 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     size = len(shingles)
     least = -(-size * percent // 100)
     keys = [np.zeros(0, np.uint64)]
+    values = ta.mixed(shingles + np.uint64(1))
     for band in table[_band_of(least, percent):_band_of(size, percent) + 1]:
         of = ((shingles >> np.uint64(32)) * np.uint64(band.segments) >> np.uint64(32)).astype(np.int64)
-        full, at = np.unique(of, return_index=True)
-        values = ta.mixed(shingles + np.uint64(1))
+        at = np.flatnonzero(np.diff(of, prepend=-1))  # sorted shingles have sorted segments
+        full = of[at]
         content = np.add.reduceat(values, at)
-        salt = ta.mixed(np.arange(band.segments, dtype=np.uint64) + np.uint64(band.number << 40))
+        salt = band.salt
         keys.append(ta.mixed(content ^ salt[full]))
         if band.deletions:
             keys.append(ta.mixed((content[np.searchsorted(full, of)] - values) ^ salt[of]))
         if band.segments - len(full) > band.spare or band.deletions:
             keys.append(ta.mixed(np.delete(salt, full)))
-    return np.unique(np.concatenate(keys))
+    return np.concatenate(keys)
 
 
 def _band_of(size: int, percent: int) -> int:
@@ -108,7 +120,8 @@ def shingle_sets(column: pa.Array, words_each: int) -> list[np.ndarray]:
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         at = np.arange(a, max(b - words_each, a) + 1 if b > a else a)
-        sets.append(np.unique(hashes(at, np.minimum(at + words_each, b))))
+        found = np.sort(hashes(at, np.minimum(at + words_each, b)))
+        sets.append(found[np.concatenate([[True], found[1:] != found[:-1]])[:len(found)]])
     return sets
 
 
@@ -141,7 +154,7 @@ def _least_difference(x: pa.Scalar, y: pa.Scalar) -> int:
 def described(docs: DataFrame, words_each: int) -> DataFrame:
     """``doc_id`` with ``n_shingles``, the id ``node`` of its set (null if empty) and two sketches."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, "text"):
+        for batch in ta.slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), words_each)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -159,17 +172,21 @@ def meetings(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     Near copies meet by hundreds of keys, most of them shared by just the same
     sets. Such keys become one group before anything is stored.
     """
-    parts = exchange.shuffle_parts(docs.sparkSession)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, "text"):
-            sets = {_set_id(s): s for s in shingle_sets(batch.column("text"), words_each) if len(s)}
-            keys = [segment_keys(s, percent) for s in sets.values()]
-            if keys:
-                nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
-                keys = np.concatenate(keys)
-                short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-                yield exchange.deal(keys, parts, key=short, node=nodes)
+    spark = docs.sparkSession
+    parts = exchange.shuffle_parts(spark)
+
+    def emit(turn: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in ta.slices(batches, "text", SLICE_BYTES):
+                sets = {_set_id(s): s for s in shingle_sets(batch.column("text"), words_each) if len(s)}
+                keys = [segment_keys(s, percent) for s in sets.values()]
+                keys = [k[k % np.uint64(PASSES) == turn] for k in keys]
+                if keys:
+                    nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
+                    keys = np.concatenate(keys)
+                    short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                    yield exchange.deal(keys, parts, key=short, node=nodes)
+        return run
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = exchange.gather(batches, key=np.uint8, node=np.int64)
@@ -194,8 +211,14 @@ def meetings(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(group[rows]), pa.array(node[rows])],
                                              ["group", "node"])
 
-    dealt = docs.select("text").mapInArrow(emit, exchange.dealt_schema("key", "node"))
-    return exchange.by_part(dealt, parts).mapInArrow(meet, "group long, node long").distinct()
+    found = []
+    for turn in range(PASSES):
+        dealt = docs.select("text").mapInArrow(emit(turn), exchange.dealt_schema("key", "node"))
+        found.append(exchange.by_part(dealt, parts).mapInArrow(meet, "group long, node long")
+                     .distinct().checkpoint())
+        del dealt
+        exchange.release_shuffles(spark)
+    return reduce(DataFrame.union, found).distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words_each: int,
@@ -205,7 +228,7 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words_each: int,
     one_each = sets.join(used, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.slices(batches, "text"):
+        for batch in ta.slices(batches, "text", SLICE_BYTES):
             found = shingle_sets(batch.column("text"), words_each)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in found], pa.int64()),

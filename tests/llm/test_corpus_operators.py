@@ -8,9 +8,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from matchflow.llm import (chat_trees, decontaminate, factor_dedup, language_model, mixing,
+from matchflow.llm import (chat_trees, decontaminate, exchange, factor_dedup, language_model, mixing,
                            near_duplicates, quality_classifier, quality_rules, suffix_dedup,
                            token_counts)
 
@@ -125,6 +126,24 @@ def test_unigram_scores_are_exact(spark, docs, nothing):
     assert language_model.scored(nothing.withColumn("train", nothing.score > 0)).count() == 0
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """Bytes of the keys in each shuffle of dealt arrays, in order."""
+    sizes, by_part = [], exchange.by_part
+
+    def noted(dealt, parts):
+        if "key" in dealt.columns:
+            sizes.append(dealt.agg(F.sum(F.length("key"))).first()[0])
+        return by_part(dealt, parts)
+    monkeypatch.setattr(exchange, "by_part", noted)
+    return sizes
+
+
+def test_no_shuffle_holds_most_of_the_segment_hashes(docs, shuffled):
+    near_duplicates.meetings(docs, 5, 80).count()
+    assert max(shuffled) < sum(shuffled) / 2
+
+
 def test_scores_do_not_depend_on_how_much_of_the_model_fits(docs):
     rows = docs.withColumn("train", docs.doc_id % 5 != 1)
     whole, pieces = ({r["doc_id"]: r["score"] for r in language_model.scored(rows, filter_bytes=size).collect()}
