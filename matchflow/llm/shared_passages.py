@@ -28,6 +28,8 @@ from matchflow.llm import textarrays as ta
 from matchflow.session import ensure_checkpoint_dir
 
 PASSES = 4
+#: Pieces compared at once, besides the rest of the last seed's.
+BLOCK_PIECES = 4_000
 _LAST = np.iinfo(np.int64).max
 
 
@@ -42,7 +44,7 @@ class Pieces:
     windows: np.ndarray
     symbols: np.ndarray
 
-    def __getitem__(self, chosen: np.ndarray) -> Pieces:
+    def __getitem__(self, chosen: np.ndarray | slice) -> Pieces:
         return Pieces(*(getattr(self, f)[chosen] for f in self.__dataclass_fields__))
 
 
@@ -63,14 +65,28 @@ def pieces_of(symbols: np.ndarray, first: np.ndarray, window: int, seed: int) ->
     at = ta.windows(first, window)
     if not len(at):
         return np.zeros(0, np.uint64), at, at
-    spans = np.arange(len(symbols) - seed + 1)
-    hashes = ta.span_hashes(symbols, spans, spans + seed)
+    hashes = ta.rolling_hashes(symbols, seed)
     bits = np.uint64(int(len(symbols)).bit_length())
     # The place in the low bits settles ties in favour of the leftmost seed.
-    least = _sliding_min(hashes >> bits << bits | spans.astype(np.uint64), window - seed + 1)
-    place = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (np.diff(at) > 1)]))
-    return hashes[place[new]], at[new], np.diff(np.append(new, len(at)))
+    placed = hashes >> bits
+    placed <<= bits
+    placed |= np.arange(len(hashes), dtype=np.uint64)
+    least = _sliding_min(placed, window - seed + 1)
+    least = least[at]
+    new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    place = (least[new] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return hashes[place], at[new], np.diff(np.append(new, len(at)))
+
+
+def _by_blocks(pieces: Pieces, window: int, repeated: Callable[[Pieces, int], np.ndarray]) -> np.ndarray:
+    """``repeated`` for all pieces, which are sorted by seed, a few seeds at a time.
+
+    Pieces of different seeds share no window, so the work needs memory for one block only.
+    """
+    groups = np.flatnonzero(np.concatenate([[True], pieces.key[1:] != pieces.key[:-1]]))
+    cuts = groups[np.diff(groups // BLOCK_PIECES, prepend=-1) > 0].tolist()
+    return np.concatenate([repeated(pieces[slice(a, b)], window)
+                           for a, b in zip(cuts, [*cuts[1:], len(pieces.key)])])
 
 
 def repeated_ranges(docs: DataFrame, symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
@@ -120,7 +136,7 @@ def repeated_ranges(docs: DataFrame, symbols: Callable[[pa.Array], tuple[np.ndar
         pieces = pieces[np.repeat(several, sizes)]
         if not len(pieces.key):
             return
-        hit = np.pad(repeated(pieces, window), ((0, 0), (1, 1))).astype(np.int8)
+        hit = np.pad(_by_blocks(pieces, window, repeated), ((0, 0), (1, 1))).astype(np.int8)
         change = np.diff(hit, axis=1)
         (piece, begin), (_, end) = np.nonzero(change == 1), np.nonzero(change == -1)
         start = pieces.start[piece]

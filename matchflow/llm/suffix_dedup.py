@@ -1,17 +1,13 @@
 """Remove byte strings that an earlier document holds too, by a suffix order of many texts.
 
-The pieces of text that may repeat are sorted by all their suffixes at once: the
-Burrows-Wheeler transform of the whole collection and the lengths of common
-prefixes grow column by column, one symbol of every piece in each round, from the
-last symbol to the first. Each round reads the two arrays once from front to
-back and writes them anew, in files when they are large. Neighbours in the final
-order with a common prefix of the window's length hold the same window.
+The pieces of text that may repeat are sorted by all their suffixes at once, by
+prefix doubling: suffixes ordered by their first 8 bytes are ordered by 16 through
+the ranks of the suffixes 8 bytes further on, and so forth up to the window's
+length. Suffixes of equal rank then begin with the same window.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,95 +18,37 @@ from matchflow.llm.shared_passages import Pieces, cut_out, keyed, repeated_range
 
 WINDOW_BYTES = 50
 SEED_BYTES = 20
-#: Arrays above this size are kept in files between rounds.
-MEMORY_BYTES = 64 << 20
-
 
-def _array(size: int) -> np.ndarray:
-    if 2 * size <= MEMORY_BYTES:
-        return np.empty(size, np.uint16)
-    return np.memmap(tempfile.TemporaryFile(), np.uint16, "w+", shape=(size,))
 
+def suffix_ranks(strings: np.ndarray, length: int) -> np.ndarray:
+    """Rank of the suffix at each byte of each string; equal where the first ``length`` bytes agree.
 
-class SuffixOrder:
-    """All suffixes of a collection of strings in sorted order.
-
-    ``strings`` are rows of bytes, right-aligned, with 0 before the first byte;
-    bytes are 1 to 255. Each entry of ``entries`` stands for a suffix: the symbol
-    in front of it in the upper byte, the length of its common prefix with the
-    suffix above (to 254) in the lower one. One more entry closes the array.
+    ``strings`` has a row of bytes for each string. Suffixes that are shorter than ``length``
+    are left out, so a row of the result is shorter too.
     """
-
-    def __init__(self, strings: np.ndarray):
-        self.count, self.columns = strings.shape
-        self.entries = np.zeros(self.count + 1, np.uint16)
-        # Strings still growing, and where their longest suffix so far stands.
-        alive, place = np.arange(self.count), np.arange(self.count)
-        for column in range(self.columns - 1, -1, -1):
-            symbol = strings[alive, column]
-            going = symbol > 0
-            alive, place, symbol = alive[going], place[going], symbol[going]
-            if not len(alive):
-                break
-            place = self._insert(place, symbol)
-
-    def _before(self) -> np.ndarray:
-        return (self.entries[:-1] >> 8).astype(np.uint8)
-
-    def _insert(self, place: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """Put a symbol before the suffixes at ``place`` and insert the longer suffixes."""
-        self.entries[place] |= symbol.astype(np.uint16) << 8
-        before = self._before()
-        by_symbol = np.argsort(before, kind="stable")
-        ends = np.cumsum(np.bincount(before, minlength=256))
-        # A suffix cS follows those with smaller first symbols and those cT with T before S.
-        order = np.lexsort((place, symbol))
-        key = symbol[order].astype(np.int64) * len(before) + place[order]
-        rank = np.empty(len(place), np.int64)
-        for c in np.unique(symbol):
-            own = slice(*np.searchsorted(key, (int(c) * len(before), (int(c) + 1) * len(before))))
-            rank[order[own]] = ends[c - 1] + np.searchsorted(by_symbol[ends[c - 1]:ends[c]], place[order[own]])
-        target = self.count + rank - ends[0]
-        common = self.entries & 255
-        above = self._common_prefix(common, by_symbol, ends, rank, symbol)
-        below = self._common_prefix(common, by_symbol, ends, rank + 1, symbol)
-        new = _array(len(self.entries) + len(place))
-        kept = np.ones(len(new), bool)
-        kept[target] = False
-        new[kept] = self.entries
-        new[target] = above
-        after = target + 1
-        new[after] = (new[after] & 0xFF00) | below
-        self.entries = new
-        return target
-
-    @staticmethod
-    def _common_prefix(common: np.ndarray, by_symbol: np.ndarray, ends: np.ndarray, rank: np.ndarray,
-                       symbol: np.ndarray) -> np.ndarray:
-        """Common prefix of the suffix of each rank with the one above, if both begin alike."""
-        found = np.zeros(len(rank), np.uint16)
-        same = np.flatnonzero((rank > ends[symbol.astype(np.int64) - 1]) & (rank < ends[symbol]))
-        if len(same):
-            low, high = by_symbol[rank[same] - 1] + 1, by_symbol[rank[same]] + 1
-            order = np.argsort(low)
-            bounds = np.stack([low[order], high[order]], axis=1).ravel()
-            found[same[order]] = np.minimum(np.minimum.reduceat(common, bounds)[::2], 253) + 1
-        return found
-
-    def places(self) -> np.ndarray:
-        """Where the suffix beginning at each byte of each string stands; -1 before its start."""
-        before = self._before()
-        by_symbol = np.argsort(before, kind="stable")
-        finished = np.count_nonzero(before == 0)
-        step = np.empty(len(by_symbol), np.int64)
-        step[by_symbol] = np.arange(len(by_symbol)) - finished + self.count
-        found = np.full((self.count, self.columns), -1, np.int64)
-        alive, place = np.arange(self.count), np.arange(self.count)
-        for column in range(self.columns - 1, -1, -1):
-            going = before[place] > 0
-            alive, place = alive[going], step[place[going]]
-            found[alive, column] = place
-        return found
+    size = min(8, length)
+    places = strings.shape[1] - size + 1
+    rank = np.zeros((len(strings), places), np.uint64)
+    for k in range(size):
+        rank <<= np.uint64(8)
+        rank |= strings[:, k:k + places]
+    rank = _dense(rank)
+    while size < length:
+        # Two ranks side by side order the suffixes by the bytes that both of them cover.
+        ahead = min(size, length - size)
+        rank = _dense(rank[:, :-ahead] << np.uint64(32) | rank[:, ahead:])
+        size += ahead
+    return rank
+
+
+def _dense(values: np.ndarray) -> np.ndarray:
+    """The values numbered from 0 in their order."""
+    flat = values.ravel()
+    order = np.argsort(flat)
+    ordered = flat[order]
+    rank = np.empty(len(flat), np.uint64)
+    rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+    return rank.reshape(values.shape)
 
 
 def repeated_windows(pieces: Pieces, window: int) -> np.ndarray:
@@ -120,19 +58,11 @@ def repeated_windows(pieces: Pieces, window: int) -> np.ndarray:
     _, one, of = np.unique(rows.view(f"V{width + 1}").ravel(), return_index=True, return_inverse=True)
     owner = np.full(len(one), np.iinfo(np.int64).max)
     np.minimum.at(owner, of, pieces.doc)
-    lengths = pieces.windows[one].astype(np.int64) + window - 1
-    # Right-aligned, with every byte raised by one; 255 never occurs in UTF-8.
-    shift = np.arange(width) - (width - lengths)[:, None]
-    strings = np.where(shift >= 0, np.take_along_axis(pieces.symbols[one], np.maximum(shift, 0), 1) + 1, 0)
-    suffixes = SuffixOrder(strings.astype(np.uint8))
-    place = suffixes.places()[:, :width - window + 1]
-    string, column = np.nonzero(place >= 0)
-    group = np.cumsum((suffixes.entries[:-1] & 255) < window)[place[string, column]]
-    first = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, owner[string])
-    earliest = np.full((len(one), width - window + 1), np.iinfo(np.int64).max)
-    earliest[string, column - (width - lengths)[string]] = first[group]
-    return earliest[of] < pieces.doc[:, None]
+    rank = suffix_ranks(pieces.symbols[one], window).astype(np.int64)
+    real = np.arange(rank.shape[1]) < pieces.windows[one][:, None]
+    first = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, rank[real], np.repeat(owner, pieces.windows[one]))
+    return (first[rank][of] < pieces.doc[:, None]) & real[of]
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES, seed: int = SEED_BYTES) -> DataFrame:

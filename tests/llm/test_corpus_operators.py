@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchflow.llm import (chat_trees, decontaminate, exchange, factor_dedup, language_model, mixing,
-                           near_duplicates, quality_classifier, quality_rules, suffix_dedup,
-                           token_counts)
+                           near_duplicates, quality_classifier, quality_rules, shared_passages,
+                           suffix_dedup, token_counts)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "a", "é", "x" * 5000, "the same words again " * 40, "a\x00b |$ É\nA\nA\n"]
@@ -69,6 +69,30 @@ def test_byte_strings_of_earlier_documents_go(docs, nothing):
     assert suffix_dedup.without_repeats(nothing).count() == 0
 
 
+def test_pieces_are_compared_a_few_seeds_at_a_time():
+    count, sizes = 30_000, []
+    rows = np.arange(count)
+    pieces = shared_passages.Pieces(rows.astype(np.uint64) // np.uint64(3), rows, rows, rows, rows, rows[:, None])
+
+    def repeated(block, window):
+        sizes.append(len(block.key))
+        return block.doc[:, None] % 3 == np.arange(window)
+    found = shared_passages._by_blocks(pieces, 2, repeated)
+    assert (found == (rows[:, None] % 3 == np.arange(2))).all()
+    assert max(sizes) < 5_000 and all(size % 3 == 0 for size in sizes)
+
+
+def test_suffixes_are_ranked_by_their_first_bytes():
+    draw = np.random.default_rng(1)
+    strings = draw.integers(0, 2, (40, 60), np.uint8)
+    strings[20:] = strings[:20]
+    for length in (3, 8, 13, 50):
+        ranks = suffix_dedup.suffix_ranks(strings, length)
+        starts = [bytes(s[i:i + length]) for s in strings for i in range(60 - length + 1)]
+        order = {start: rank for rank, start in enumerate(sorted(set(starts)))}
+        assert ranks.ravel().tolist() == [order[s] for s in starts]
+
+
 def test_word_sequences_of_earlier_documents_go(docs, nothing):
     expected = removed({i: WORDS.findall(t or "") for i, t in corpus()}, 13, " ".join)
     rows = factor_dedup.without_copies(docs).collect()
