@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ import corpus_pipeline
 from matchflow.llm import (chat_trees, decontaminate, exchange, factor_dedup, language_model, mixing,
                            near_duplicates, quality_classifier, quality_rules, shared_passages,
                            suffix_dedup, token_counts)
+from matchflow.session import ensure_checkpoint_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "a", "é", "x" * 5000, "the same words again " * 40, "a\x00b |$ É\nA\nA\n"]
@@ -175,6 +177,19 @@ def test_scores_do_not_depend_on_how_much_of_the_model_fits(docs):
     assert pieces == pytest.approx(whole, rel=0.03)
 
 
+def test_stored_texts_do_not_grow_with_the_pieces_of_the_model(spark, docs):
+    docs = docs.withColumn("train", docs.doc_id % 5 != 1)
+    kept = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+
+    def stored(filter_bytes):
+        before = sum(f.stat().st_size for f in kept.rglob("*") if f.is_file())
+        language_model.scored(docs, filter_bytes=filter_bytes).count()
+        return sum(f.stat().st_size for f in kept.rglob("*") if f.is_file()) - before
+    few, many = (language_model.fit(docs.where("train"), size)[1] for size in (6_000, 2_000))
+    assert 2 <= few < many / 2
+    assert stored(2_000) < 1.2 * stored(6_000)
+
+
 def test_words_seen_once_in_other_texts_count(spark):
     common = [(i, "some words that all texts share", True) for i in range(200)]
     texts = [(900, "rare pairing seen once", True), (901, "rare pairing seen once", False),
