@@ -177,14 +177,25 @@ def test_scores_do_not_depend_on_how_much_of_the_model_fits(docs):
     assert pieces == pytest.approx(whole, rel=0.03)
 
 
-def test_stored_texts_do_not_grow_with_the_pieces_of_the_model(spark, docs):
+@pytest.fixture
+def stored(spark, docs):
+    """Bytes that a run of the language model leaves in the checkpoint folder."""
     docs = docs.withColumn("train", docs.doc_id % 5 != 1)
     kept = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
 
-    def stored(filter_bytes):
+    def run(filter_bytes):
         before = sum(f.stat().st_size for f in kept.rglob("*") if f.is_file())
         language_model.scored(docs, filter_bytes=filter_bytes).count()
         return sum(f.stat().st_size for f in kept.rglob("*") if f.is_file()) - before
+    return run
+
+
+def test_counts_are_removed_once_the_model_is_built(stored):
+    assert stored(1 << 20) == 0
+
+
+def test_stored_texts_do_not_grow_with_the_pieces_of_the_model(docs, stored):
+    docs = docs.withColumn("train", docs.doc_id % 5 != 1)
     few, many = (language_model.fit(docs.where("train"), size)[1] for size in (6_000, 2_000))
     assert 2 <= few < many / 2
     assert stored(2_000) < 1.2 * stored(6_000)
